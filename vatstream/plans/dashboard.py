@@ -9,6 +9,7 @@ compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vatstream.operators import metrics
 from vatstream.schemas import IDENTITY_COLUMNS
@@ -140,6 +141,43 @@ def scan_mean_share(spark: SparkSession, base: str) -> DataFrame:
     return metrics.share_of_total(metrics.scan_mean(_process(spark, base)), "Scan")
 
 
+PANELS = {
+    "spectrum_prediction_mean": spectrum_prediction_mean,
+    "spectrum_batch_rows": spectrum_batch_rows,
+    "process_batch_rows": process_batch_rows,
+    "process_prediction_mean": process_prediction_mean,
+    "temperature_mean": temperature_mean,
+    "last_temperature": last_temperature,
+    "process_prediction_count": process_prediction_count,
+    "spectrum_prediction_count": spectrum_prediction_count,
+    "newest_process_values": newest_process_values,
+    "newest_values_column_totals": newest_values_column_totals,
+    "spectrum_prediction_series": spectrum_prediction_series,
+}
+
+
+def dashboard_refresh_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One refresh of every monitoring panel: recompute each over the stored tables and
+    overwrite its table under `out` (a fresh folder under the checkpoint root by default).
+
+    Returns one row per panel with the number of rows it now holds. Panels read only
+    the columns they need, so each refresh is a set of pruned scans and small
+    aggregations; a scheduler calls this once per refresh interval.
+    """
+    from vatstream.session import new_work_dir
+
+    target = out or new_work_dir(spark, "dashboard")
+    summary = None
+    for name, panel in PANELS.items():
+        path = f"{target}/{name}"
+        panel(spark, base).write.mode("overwrite").parquet(path)
+        counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("panel"), "rows"
+        )
+        summary = counted if summary is None else summary.unionByName(counted)
+    return summary
+
+
 # Reference SQL, one statement per panel, over tables registered under their names.
 
 PREDICTION_MEAN_SQL = """

@@ -186,3 +186,19 @@ def remote_model_scoring(spark: SparkSession, base: str, make_predictor=None, ba
         df, feat.arrange_features(), factory, batch_size=batch_size, input_size=len(MODEL_INPUT_COLUMNS),
         valid=feat.valid_features(),
     ).select(*IDENTITY_COLUMNS, "prediction", "score_ok")
+
+
+def message_prediction_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Score the recorded process topic and report the mean prediction per UTC instant,
+    customer and project: decode, drop redeliveries, validate, score, aggregate.
+
+    This is the batch form of the live process dashboard, computed straight from
+    the topic records rather than from a stored result table.
+    """
+    from vatstream.operators import metrics
+    from vatstream.streaming.jobs import score_process_records
+    from vatstream.sources.topics import dedupe_positions
+
+    records = read_table(spark, base, "process_messages")
+    scored = dedupe_positions(score_process_records(records, process_network(spark, base)))
+    return metrics.prediction_mean(scored.select("Time_stream", "Cust", "Project_ID", "prediction"))
