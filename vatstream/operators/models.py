@@ -94,14 +94,37 @@ def load_process_network(weights: DataFrame, model: str = "process") -> ProcessN
 
 @dataclass(frozen=True)
 class Tree:
-    """One regression tree: split nodes go left when x[feature] < threshold."""
+    """One regression tree: split nodes go left when x[feature] < threshold.
 
-    feature: dict[int, int]
-    threshold: dict[int, float]
-    left: dict[int, int]
-    right: dict[int, int]
+    A split with an unknown feature or threshold goes right (an unknown comparison
+    is not true, as in SQL `CASE WHEN`); an unknown or dangling child contributes
+    nothing, as does a walk that does not reach a leaf within the tree's node count.
+    """
+
+    feature: dict[int, int | None]
+    threshold: dict[int, float | None]
+    left: dict[int, int | None]
+    right: dict[int, int | None]
     leaf: dict[int, float]
 
+    def nodes(self) -> list[int]:
+        return sorted(set(self.leaf) | set(self.feature))
+
+    def step(self, node: int, z_row) -> int | None:
+        f, t = self.feature[node], self.threshold[node]
+        go_left = f is not None and t is not None and 0 <= f < len(z_row) and z_row[f] < t
+        return self.left[node] if go_left else self.right[node]
+
+    def value(self, z_row) -> float:
+        node: int | None = 0
+        for _ in range(len(self.nodes()) + 1):
+            if node is None or (node not in self.leaf and node not in self.feature):
+                return 0.0
+            if node in self.leaf:
+                return self.leaf[node]
+            node = self.step(node, z_row)
+        return 0.0
+
 
 @dataclass(frozen=True)
 class SpectrumModel:
@@ -117,13 +140,18 @@ class SpectrumModel:
         out = np.full(z.shape[0], self.base_score, dtype=np.float64)
         for t in self.trees:
             for r in range(z.shape[0]):
-                node = 0
-                while node not in t.leaf:
-                    node = t.left[node] if z[r, t.feature[node]] < t.threshold[node] else t.right[node]
-                out[r] += t.leaf[node]
+                out[r] += t.value(z[r])
         return out
 
 
+def _opt_int(v) -> int | None:
+    return None if v is None else int(v)
+
+
+def _opt_float(v) -> float | None:
+    return None if v is None else float(v)
+
+
 def load_trees(nodes: DataFrame, model: str = "spectrum") -> list[Tree]:
     rows = _bounded_collect(
         nodes.where(F.col("model") == model).select("tree", "node", "feature", "threshold", "left", "right", "leaf"),
@@ -136,13 +164,14 @@ def load_trees(nodes: DataFrame, model: str = "spectrum") -> list[Tree]:
     for tree_id in sorted(by_tree):
         feature, threshold, left, right, leaf = {}, {}, {}, {}, {}
         for r in by_tree[tree_id]:
-            if r["leaf"] is not None and r["feature"] is None:
-                leaf[r["node"]] = float(r["leaf"])
+            is_split = any(r[c] is not None for c in ("feature", "threshold", "left", "right"))
+            if is_split:
+                feature[r["node"]] = _opt_int(r["feature"])
+                threshold[r["node"]] = _opt_float(r["threshold"])
+                left[r["node"]] = _opt_int(r["left"])
+                right[r["node"]] = _opt_int(r["right"])
             else:
-                feature[r["node"]] = int(r["feature"])
-                threshold[r["node"]] = float(r["threshold"])
-                left[r["node"]] = int(r["left"])
-                right[r["node"]] = int(r["right"])
+                leaf[r["node"]] = 0.0 if r["leaf"] is None else float(r["leaf"])
         trees.append(Tree(feature, threshold, left, right, leaf))
     return trees
 

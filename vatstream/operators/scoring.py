@@ -105,45 +105,65 @@ def spectrum_model_udf(model: SpectrumModel, window: int = 17, order: int = 3, d
 
 
 def _flatten_trees(trees: Sequence[Tree]) -> dict[str, np.ndarray]:
-    """All trees as flat node arrays; child indices point into the flat arrays."""
-    feature, threshold, left, right, leaf, is_leaf, roots = [], [], [], [], [], [], []
+    """All trees as flat node arrays; child indices point into the flat arrays.
+
+    Each tree gets one extra zero-valued leaf that stands for unknown or dangling
+    children; an unknown split condition gets threshold -inf, so it goes right.
+    """
+    feature, threshold, left, right, leaf, is_leaf, roots, steps = [], [], [], [], [], [], [], 0
     base = 0
     for t in trees:
-        nodes = sorted(set(t.leaf) | set(t.feature))
+        nodes = t.nodes()
         pos = {node: base + i for i, node in enumerate(nodes)}
-        roots.append(pos[0])
+        missing = base + len(nodes)
+        roots.append(pos.get(0, missing))
         for node in nodes:
             if node in t.leaf:
                 feature.append(0); threshold.append(0.0); left.append(pos[node]); right.append(pos[node])
                 leaf.append(t.leaf[node]); is_leaf.append(True)
             else:
-                feature.append(t.feature[node]); threshold.append(t.threshold[node])
-                left.append(pos[t.left[node]]); right.append(pos[t.right[node]])
+                f, thr = t.feature[node], t.threshold[node]
+                known = f is not None and thr is not None and f >= 0
+                feature.append(f if known else 0)
+                threshold.append(thr if known else -np.inf)
+                left.append(pos.get(t.left[node], missing))
+                right.append(pos.get(t.right[node], missing))
                 leaf.append(0.0); is_leaf.append(False)
-        base += len(nodes)
+        feature.append(0); threshold.append(0.0); left.append(missing); right.append(missing)
+        leaf.append(0.0); is_leaf.append(True)
+        base = missing + 1
+        steps = max(steps, len(nodes) + 1)
     return {
         "feature": np.asarray(feature, dtype=np.int64), "threshold": np.asarray(threshold, dtype=np.float64),
         "left": np.asarray(left, dtype=np.int64), "right": np.asarray(right, dtype=np.int64),
         "leaf": np.asarray(leaf, dtype=np.float64), "is_leaf": np.asarray(is_leaf, dtype=bool),
-        "roots": np.asarray(roots, dtype=np.int64),
+        "roots": np.asarray(roots, dtype=np.int64), "steps": np.asarray([steps], dtype=np.int64),
     }
 
 
 def _walk_trees(tables: dict[str, np.ndarray], z: np.ndarray) -> np.ndarray:
-    """Sum of the leaf values reached in every tree, for every row of z."""
+    """Sum of the leaf values reached in every tree, for every row of z.
+
+    All rows and trees advance one level per step; a walk still inside the tree
+    after as many steps as the tree has nodes (a cycle) contributes nothing.
+    """
     n = z.shape[0]
     if n == 0 or len(tables["roots"]) == 0:
         return np.zeros(n)
+    n_features = z.shape[1]
     node = np.broadcast_to(tables["roots"], (n, len(tables["roots"]))).copy()
     rows = np.arange(n)[:, None]
-    while True:
+    for _ in range(int(tables["steps"][0])):
         leaf_now = tables["is_leaf"][node]
         if leaf_now.all():
             break
-        go_left = z[rows, tables["feature"][node]] < tables["threshold"][node]
+        raw_f = tables["feature"][node]
+        f = np.clip(raw_f, 0, n_features - 1)
+        go_left = (raw_f < n_features) & (z[rows, f] < tables["threshold"][node])
         nxt = np.where(go_left, tables["left"][node], tables["right"][node])
         node = np.where(leaf_now, node, nxt)
-    return tables["leaf"][node].sum(axis=1)
+    done = tables["is_leaf"][node]
+    return np.where(done, tables["leaf"][node], 0.0).sum(axis=1)
 
 
 def spectrum_derivative(band: Sequence[Column], window: int = 17, order: int = 3, deriv: int = 2) -> Column:
