@@ -69,12 +69,20 @@ class IdempotentAppend:
         self.ledger = f"{self.path}/_ledger"
         self.counters = counters or {}
         self.partition_column = partition_column
+        self._committed: set[int] | None = None
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        if not _path_exists(spark, self.ledger):
-            return False
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        return ledger.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+        """Whether the ledger records this batch id.
+
+        The ledger is read once per sink object (that is, once per query start) and
+        then kept in step by this writer, which is the only one appending to it.
+        """
+        if self._committed is None:
+            self._committed = set()
+            if _path_exists(spark, self.ledger):
+                ids = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger).select("batch_id").distinct()
+                self._committed = {r.batch_id for r in ids.collect()}
+        return batch_id in self._committed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -94,6 +102,8 @@ class IdempotentAppend:
         counts = {n: int(metrics.get(n) or 0) for n in self.counters}
         row = [(int(batch_id), int(metrics.get("_rows") or 0), dt.datetime.now(dt.timezone.utc), counts)]
         spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger)
+        if self._committed is not None:
+            self._committed.add(int(batch_id))
 
     def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
         """The stored table: every committed batch's rows."""
