@@ -74,21 +74,33 @@ def _strict_double(parsed_value: Column, text: Column, key: str) -> Column:
 
     The check runs only for NaN or infinite values, so ordinary rows pay nothing.
     """
-    special = F.isnan(parsed_value) | (F.abs(parsed_value) == F.lit(float("inf")))
+    # Null-safe, so the regex below runs only for NaN or infinite values (a null
+    # comparison would force the AND to evaluate its right side).
+    special = F.coalesce(F.isnan(parsed_value) | (F.abs(parsed_value) == F.lit(float("inf"))), F.lit(False))
     quoted = text.rlike(_quoted_pattern(key))
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed_value)
 
 
-def parse_process(text: Column) -> Column:
-    """`from_json` of a process message with the declared 40 keys and a corrupt-record column."""
-    schema = process_json_schema().add(CORRUPT, T.StringType())
-    return F.from_json(text, schema, JSON_OPTIONS)
+def parse_process(text: Column, with_corrupt: bool = True, keys: list[str] | None = None) -> Column:
+    """`from_json` of a process message with the declared keys (all 40, or `keys`).
+
+    With `with_corrupt`, the struct also carries the corrupt-record column that the
+    readable-object test needs. Narrowing `keys` skips converting fields a job
+    does not use.
+    """
+    schema = process_json_schema()
+    if keys is not None:
+        wanted = set(keys)
+        schema = T.StructType([f for f in schema.fields if f.name in wanted])
+    if with_corrupt:
+        return F.from_json(text, schema.add(CORRUPT, T.StringType()), JSON_OPTIONS)
+    return F.from_json(text, schema, {"timestampNTZFormat": LOCAL_TIME_FORMAT, "mode": "PERMISSIVE"})
 
 
-def process_columns(parsed: Column, text: Column) -> list[Column]:
-    """The 40 reading columns under their stored names from a parsed process message."""
+def process_columns(parsed: Column, text: Column, fields: list[tuple[str, str]] = PROCESS_FIELDS) -> list[Column]:
+    """Reading columns under their stored names from a parsed process message."""
     cols = []
-    for key, name in PROCESS_FIELDS:
+    for key, name in fields:
         v = parsed[key]
         if key not in PROCESS_TEXT_KEYS and key != PROCESS_TIME_KEY:
             v = _strict_double(v, text, key)
@@ -96,17 +108,22 @@ def process_columns(parsed: Column, text: Column) -> list[Column]:
     return cols
 
 
-def decode_process(df, value: str = "value", keep: list[str] | None = None, flag: str | None = None):
-    """Decode process records: `keep` columns, then the 40 typed reading columns.
+def decode_process(df, value: str = "value", keep: list[str] | None = None, flag: str | None = None,
+                   columns: list[str] | None = None):
+    """Decode process records: `keep` columns, then the typed reading columns.
 
+    `columns` narrows the output to some of the 40 stored names (all by default).
     With `flag`, a boolean column of that name says whether the value was a readable
     JSON object (false for null, non-UTF-8, non-JSON or non-object values).
     """
     keep = keep if keep is not None else []
+    fields = PROCESS_FIELDS if columns is None else [(k, n) for k, n in PROCESS_FIELDS if n in set(columns)]
+    keys = None if columns is None else [k for k, _ in fields]
     staged = df.select(*keep, message_text(value).alias("_text"))
-    staged = staged.select(*keep, "_text", parse_process(F.col("_text")).alias("_p"))
+    parsed = parse_process(F.col("_text"), with_corrupt=bool(flag), keys=keys)
+    staged = staged.select(*keep, "_text", parsed.alias("_p"))
     extra = [is_json_object(F.col("_text"), F.col("_p")).alias(flag)] if flag else []
-    return staged.select(*keep, *process_columns(F.col("_p"), F.col("_text")), *extra)
+    return staged.select(*keep, *process_columns(F.col("_p"), F.col("_text"), fields), *extra)
 
 
 # --- Raman spectra -----------------------------------------------------------------

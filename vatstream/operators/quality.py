@@ -33,6 +33,29 @@ def quarantine(records: DataFrame, is_object: str = "is_object") -> DataFrame:
     )
 
 
+ABSENT, NULL, NAN, MISTYPED, FINE = 0, 1, 2, 3, 4
+
+
+def _field_code(v: Column, key: str) -> Column:
+    """One code per field: absent, JSON null, NaN token, mistyped or fine."""
+    typ = F.schema_of_variant(v)
+    numeric = typ.rlike(_NUMERIC_VARIANT)
+    if key in ("Cust", "Project_ID", PROCESS_TIME_KEY):
+        wrong = typ != F.lit("STRING")
+    elif key in PROCESS_TEXT_KEYS:
+        wrong = (typ != F.lit("STRING")) & ~numeric
+    else:
+        wrong = ~numeric
+    is_nan = (typ == F.lit("DOUBLE")) & F.isnan(F.try_variant_get(v, "$", "double"))
+    return (
+        F.when(v.isNull(), F.lit(ABSENT))
+        .when(typ == F.lit("VOID"), F.lit(NULL))
+        .when(F.coalesce(is_nan, F.lit(False)), F.lit(NAN))
+        .when(wrong, F.lit(MISTYPED))
+        .otherwise(F.lit(FINE))
+    )
+
+
 def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFrame:
     """Per JSON key: messages without it, with JSON null, with the NaN token, mistyped.
 
@@ -41,7 +64,9 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     NaN token is a DOUBLE NaN. Only messages that are JSON objects are counted.
     Numeric keys are mistyped when they hold anything but a number; Cust,
     Project_ID and Time stream when they hold anything but a string; BatchID when
-    it holds neither.
+    it holds neither. Every message yields one small code per key; the codes are
+    counted per (key, code) with map-side partial counts, so the shuffle carries at
+    most five rows per key per task.
     """
     schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys]).add(CORRUPT, T.StringType())
     text = message_text("value")
@@ -49,31 +74,15 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     staged = records.select(text.alias("_t"), parsed.alias("_p")).where(
         F.col("_t").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
     )
-    entries = []
-    for k in keys:
-        v = F.col("_p")[k]
-        typ = F.schema_of_variant(v)
-        present = v.isNotNull()
-        is_null = present & (typ == F.lit("VOID"))
-        numeric = typ.rlike(_NUMERIC_VARIANT)
-        is_nan = present & (typ == F.lit("DOUBLE")) & F.isnan(F.try_variant_get(v, "$", "double"))
-        if k in ("Cust", "Project_ID", PROCESS_TIME_KEY):
-            wrong = typ != F.lit("STRING")
-        elif k in PROCESS_TEXT_KEYS:
-            wrong = (typ != F.lit("STRING")) & ~numeric
-        else:
-            wrong = ~numeric
-        mistyped = present & ~is_null & wrong
-        entries.append(F.struct(
-            F.lit(k).alias("field"),
-            (~present).cast("long").alias("absent"),
-            is_null.cast("long").alias("null_values"),
-            F.coalesce(is_nan, F.lit(False)).cast("long").alias("nan_values"),
-            mistyped.cast("long").alias("mistyped"),
-        ))
-    exploded = staged.select(F.inline(F.array(*entries)))
-    return exploded.groupBy("field").agg(
-        *[F.sum(c).alias(c) for c in ("absent", "null_values", "nan_values", "mistyped")]
+    codes = staged.select(F.array(*[_field_code(F.col("_p")[k], k) for k in keys]).alias("_codes"))
+    counted = codes.select(F.posexplode("_codes").alias("_i", "_code")).groupBy("_i", "_code").count()
+    names = F.array(*[F.lit(k) for k in keys])
+    per_field = counted.groupBy("_i").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_code") == F.lit(code), F.col("count"))), F.lit(0)).cast("long").alias(name)
+          for code, name in ((ABSENT, "absent"), (NULL, "null_values"), (NAN, "nan_values"), (MISTYPED, "mistyped"))]
+    )
+    return per_field.select(
+        F.element_at(names, F.col("_i") + 1).alias("field"), "absent", "null_values", "nan_values", "mistyped"
     )
 
 

@@ -33,10 +33,15 @@ def _spectrum_records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "spectrum_messages")
 
 
-def decoded_process(records: DataFrame, keep: list[str] | None = None, flag: str | None = None) -> DataFrame:
-    """Decoded process readings, one row per topic position."""
+def decoded_process(records: DataFrame, keep: list[str] | None = None, flag: str | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Decoded process readings, one row per topic position.
+
+    Only the requested `columns` are decoded and carried through the deduplicating
+    shuffle (all 40 by default).
+    """
     keep = POSITION_COLUMNS + (keep or [])
-    return topics.dedupe_positions(decode.decode_process(records, keep=keep, flag=flag))
+    return topics.dedupe_positions(decode.decode_process(records, keep=keep, flag=flag, columns=columns))
 
 
 def decoded_spectra(records: DataFrame, keys: list[str] | None = None, flag: str | None = None,
@@ -111,19 +116,21 @@ def partition_end_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, base: str, lateness_seconds: float = 3600.0) -> DataFrame:
     """Process messages that reached the broker more than `lateness` after their reading."""
-    decoded = decoded_process(_process_records(spark, base), keep=["timestamp"])
+    decoded = decoded_process(_process_records(spark, base), keep=["timestamp"],
+                              columns=["Cust", "Project_ID", "BatchID", "Time_stream"])
     return quality.late_arrivals(decoded, lateness_seconds)
 
 
 def customer_code_variants(spark: SparkSession, base: str) -> DataFrame:
     """Customer codes in the process stream that differ only by case or outer white space."""
-    decoded = decoded_process(_process_records(spark, base)).select("Cust")
+    decoded = decoded_process(_process_records(spark, base), columns=["Cust"])
     return quality.code_variants(decoded, "Cust")
 
 
 def batch_scan_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per process batch: messages received and the scan numbers they span."""
-    return quality.scan_coverage(decoded_process(_process_records(spark, base)))
+    decoded = decoded_process(_process_records(spark, base), columns=["Cust", "Project_ID", "BatchID", "Scan"])
+    return quality.scan_coverage(decoded)
 
 
 def field_quality_profile(spark: SparkSession, base: str) -> DataFrame:

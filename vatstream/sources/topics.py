@@ -71,8 +71,17 @@ def topic_stream(spark: SparkSession, *, servers: str | None = None, topic: str
 
 
 def dedupe_positions(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies at a position are identical."""
-    return df.dropDuplicates(POSITION_COLUMNS)
+    """One row per (topic, partition, offset).
+
+    Copies at a position are whole-row copies, so dropping equal rows is the same as
+    keeping one row per position. `distinct()` plans as a hash aggregation whose
+    map-side pass removes copies before the shuffle; `dropDuplicates` on the position
+    alone would carry every other column through `first()`, a sort-based
+    aggregation that measured slower here. The shuffle hashes whole rows that
+    include the position, so no hot customer or batch can skew it. Streams use
+    `vatstream.streaming.jobs.drop_redeliveries`, which keeps positions in state.
+    """
+    return df.distinct()
 
 
 def replay_text(df: DataFrame) -> DataFrame:
