@@ -34,17 +34,18 @@ def prediction_mean(results: DataFrame) -> DataFrame:
     )
 
 
-def temperature_mean(process: DataFrame) -> DataFrame:
-    """Mean vessel temperature per UTC instant and customer, across projects.
+def temperature_series(process: DataFrame) -> DataFrame:
+    """Mean vessel temperature per UTC instant and customer, across projects, unordered.
 
-    NaN propagates into the mean, as in SQL `avg`; nulls are skipped.
+    NaN propagates into the mean, as in SQL `avg`; nulls are skipped. Metrics built
+    on the series (last values, pivots) start here, so they pay for no sort.
     """
-    return (
-        with_utc_time(process)
-        .groupBy("time", "Cust")
-        .agg(F.avg("Temperature").alias("Temperature"))
-        .orderBy(F.asc_nulls_last("time"))
-    )
+    return with_utc_time(process).groupBy("time", "Cust").agg(F.avg("Temperature").alias("Temperature"))
+
+
+def temperature_mean(process: DataFrame) -> DataFrame:
+    """The temperature series as a panel: ordered by time, nulls last."""
+    return temperature_series(process).orderBy(F.asc_nulls_last("time"))
 
 
 def prediction_count(results: DataFrame) -> DataFrame:

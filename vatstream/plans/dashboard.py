@@ -63,13 +63,13 @@ def spectrum_batch_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def last_temperature(spark: SparkSession, base: str) -> DataFrame:
     """Latest non-null mean temperature of each customer's series."""
-    series = metrics.temperature_mean(_process(spark, base).select("Time_stream", "Cust", "Temperature"))
+    series = metrics.temperature_series(_process(spark, base).select("Time_stream", "Cust", "Temperature"))
     return metrics.last_not_null(series, ["Cust"], "time", "Temperature")
 
 
 def temperature_series_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Per-customer mean temperature series side by side: one column per customer."""
-    series = metrics.temperature_mean(_process(spark, base).select("Time_stream", "Cust", "Temperature"))
+    series = metrics.temperature_series(_process(spark, base).select("Time_stream", "Cust", "Temperature"))
     return metrics.series_pivot(series, "time", "Cust", "Temperature")
 
 
