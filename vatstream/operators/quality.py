@@ -16,9 +16,6 @@ from vatstream.functions.decode import CORRUPT, message_text
 from vatstream.functions.time import local_to_utc, ntz_epoch_micros
 from vatstream.schemas import POSITION_COLUMNS, PROCESS_KEYS, PROCESS_TEXT_KEYS, PROCESS_TIME_KEY
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
-
 def quarantine(records: DataFrame, is_object: str = "is_object") -> DataFrame:
     """Records whose value is not a readable JSON object, with raw text and a reason.
 
@@ -34,19 +31,19 @@ def quarantine(records: DataFrame, is_object: str = "is_object") -> DataFrame:
 
 
 ABSENT, NULL, NAN, MISTYPED, FINE = 0, 1, 2, 3, 4
+_INTEGRAL_OR_FLOAT = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def _field_code(v: Column, key: str) -> Column:
-    """One code per field: absent, JSON null, NaN token, mistyped or fine."""
-    typ = F.schema_of_variant(v)
-    numeric = typ.rlike(_NUMERIC_VARIANT)
+def _field_code(v: Column, typ: Column, key: str) -> Column:
+    """One code per field from its variant value and type name."""
+    numeric = typ.isin(*_INTEGRAL_OR_FLOAT) | typ.startswith("DECIMAL")
     if key in ("Cust", "Project_ID", PROCESS_TIME_KEY):
         wrong = typ != F.lit("STRING")
     elif key in PROCESS_TEXT_KEYS:
         wrong = (typ != F.lit("STRING")) & ~numeric
     else:
         wrong = ~numeric
-    is_nan = (typ == F.lit("DOUBLE")) & F.isnan(F.try_variant_get(v, "$", "double"))
+    is_nan = F.when(typ == F.lit("DOUBLE"), F.isnan(F.try_variant_get(v, "$", "double")))
     return (
         F.when(v.isNull(), F.lit(ABSENT))
         .when(typ == F.lit("VOID"), F.lit(NULL))
@@ -64,9 +61,9 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     NaN token is a DOUBLE NaN. Only messages that are JSON objects are counted.
     Numeric keys are mistyped when they hold anything but a number; Cust,
     Project_ID and Time stream when they hold anything but a string; BatchID when
-    it holds neither. Every message yields one small code per key; the codes are
-    counted per (key, code) with map-side partial counts, so the shuffle carries at
-    most five rows per key per task.
+    it holds neither. Each field's type name is computed once, then turned into
+    one small code per key; codes are counted per (key, code) with map-side
+    partial counts, so the shuffle carries at most five rows per key per task.
     """
     schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys]).add(CORRUPT, T.StringType())
     text = message_text("value")
@@ -74,7 +71,13 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     staged = records.select(text.alias("_t"), parsed.alias("_p")).where(
         F.col("_t").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
     )
-    codes = staged.select(F.array(*[_field_code(F.col("_p")[k], k) for k in keys]).alias("_codes"))
+    typed = staged.select(
+        *[F.col("_p")[k].alias(f"v{i}") for i, k in enumerate(keys)],
+        *[F.schema_of_variant(F.col("_p")[k]).alias(f"t{i}") for i, k in enumerate(keys)],
+    )
+    codes = typed.select(
+        F.array(*[_field_code(F.col(f"v{i}"), F.col(f"t{i}"), k) for i, k in enumerate(keys)]).alias("_codes")
+    )
     counted = codes.select(F.posexplode("_codes").alias("_i", "_code")).groupBy("_i", "_code").count()
     names = F.array(*[F.lit(k) for k in keys])
     per_field = counted.groupBy("_i").agg(

@@ -103,8 +103,9 @@ def start_process_scoring(stream: DataFrame, net: ProcessNetwork, out: str, chec
     fallback) are observed on every micro-batch, so they appear in the query's
     progress reports, and are stored with each committed batch.
     """
-    unique = drop_redeliveries(stream, dedup_horizon)
-    scored = score_process_records(unique, net)
+    # Decode and score first, then drop redeliveries: scoring is per row, and the
+    # deduplicating exchange then carries compact typed rows instead of raw JSON.
+    scored = drop_redeliveries(score_process_records(stream, net), dedup_horizon)
     observed = scored.observe("process_scoring", *[e.alias(n) for n, e in process_counters().items()])
     sink = IdempotentAppend(out, counters=process_counters())
     writer = observed.select(*PROCESS_OUTPUT, "is_object").writeStream.foreachBatch(sink).option(
@@ -145,8 +146,7 @@ def start_spectrum_scoring(stream: DataFrame, model: SpectrumModel, out: str, ch
                            trigger: Trigger = Trigger(), dedup_horizon: str | None = None,
                            name: str | None = None) -> tuple[StreamingQuery, IdempotentAppend]:
     """Start the Raman scoring job: decode the band, zero-fill, score, append exactly once."""
-    unique = drop_redeliveries(stream, dedup_horizon)
-    scored = score_spectrum_records(unique, model)
+    scored = drop_redeliveries(score_spectrum_records(stream, model), dedup_horizon)
     counters = {
         "messages": F.count(F.lit(1)),
         "malformed": F.count(F.when(~F.col("is_object"), True)),
