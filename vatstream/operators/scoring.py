@@ -166,6 +166,60 @@ def _walk_trees(tables: dict[str, np.ndarray], z: np.ndarray) -> np.ndarray:
     return np.where(done, tables["leaf"][node], 0.0).sum(axis=1)
 
 
+MESSAGE_SCORE_SCHEMA = (
+    "is_object boolean, time_text string, Cust string, Project_ID string, BatchID bigint, Scan bigint, "
+    "band array<double>, prediction double, score_ok boolean"
+)
+
+
+def spectrum_message_udf(model: SpectrumModel, keys: Sequence[str], window: int = 17, order: int = 3,
+                         deriv: int = 2, fallback: float | None = 0.0):
+    """One Arrow UDF from raw Raman message bytes to decoded identity, band and score.
+
+    Decoding, zero-filling (batch and scan 0 when missing, band values 0 when null or
+    NaN) and scoring happen in a single pass per Arrow batch, so each message crosses
+    into Python once and each task runs one Python worker.
+    """
+    from vatstream.functions.decode import decode_spectrum_value
+    from vatstream.functions.savgol import savgol_matrix
+
+    band_keys = list(keys)
+    tables = _flatten_trees(model.trees)
+    offset = np.asarray(model.offset, dtype=np.float64)
+    scale = np.asarray(model.scale, dtype=np.float64)
+    base = float(model.base_score)
+    fb = np.nan if fallback is None else float(fallback)
+    n = len(band_keys)
+
+    @F.pandas_udf(MESSAGE_SCORE_SCHEMA)
+    def score(values: pd.Series) -> pd.DataFrame:
+        rows = [decode_spectrum_value(v, band_keys) for v in values]
+        y = np.zeros((len(rows), n))
+        for r_i, r in enumerate(rows):
+            if r["channels"] is not None:
+                y[r_i] = np.array([np.nan if v is None else v for v in r["channels"]], dtype=np.float64)
+        y = np.where(np.isnan(y), 0.0, y)
+        ok = np.isfinite(y).all(axis=1)
+        if len(rows):
+            z = (np.where(ok[:, None], y, 0.0) @ savgol_matrix(n, window, order, deriv).T - offset) / scale
+            pred = np.where(ok, base + _walk_trees(tables, z), fb)
+        else:
+            pred = np.zeros(0)
+        return pd.DataFrame({
+            "is_object": pd.Series([r["is_object"] for r in rows], dtype=bool),
+            "time_text": pd.Series([r["time_text"] for r in rows], dtype=object),
+            "Cust": pd.Series([r["Cust"] for r in rows], dtype=object),
+            "Project_ID": pd.Series([r["Project_ID"] for r in rows], dtype=object),
+            "BatchID": pd.Series([r["BatchID"] or 0 for r in rows], dtype="int64"),
+            "Scan": pd.Series([r["Scan"] or 0 for r in rows], dtype="int64"),
+            "band": pd.Series(list(y), dtype=object),
+            "prediction": pred,
+            "score_ok": ok,
+        })
+
+    return score
+
+
 def spectrum_derivative(band: Sequence[Column], window: int = 17, order: int = 3, deriv: int = 2) -> Column:
     """Savitzky-Golay derivative of a band given as one column per channel, as an array."""
     from vatstream.functions.savgol import savgol_udf

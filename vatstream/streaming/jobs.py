@@ -124,18 +124,22 @@ def spectrum_band_keys() -> list[str]:
 def score_spectrum_records(records: DataFrame, model: SpectrumModel, fallback: float | None = 0.0) -> DataFrame:
     """Decode the band, zero-fill and score Raman records (batch or stream).
 
-    Output: positions, identity (batch and scan zero-filled), the 250 band channels
-    as ch_1300 ... ch_1051, prediction and score_ok. Only the band's keys are kept
-    from each message; channels outside it play no part.
+    Output: positions, broker time, `is_object`, identity (batch and scan
+    zero-filled), the 250 band channels as ch_1300 ... ch_1051, prediction and
+    score_ok. Only the band's keys are read from each message; channels outside it
+    play no part. Decode and score run in one Arrow UDF per batch.
     """
-    d = decode.decode_spectrum(records, keep=POSITION_COLUMNS + ["timestamp"], keys=spectrum_band_keys(),
-                               flag="is_object")
-    filled = decode.zero_fill_spectrum(d, N_BAND)
-    wide = filled.select(
-        *POSITION_COLUMNS, "timestamp", "is_object", "Time_stream", "Cust", "Project_ID", "BatchID", "Scan",
-        *[F.col("channels")[i].alias(c) for i, c in enumerate(BAND_COLUMNS)],
+    udf = scoring.spectrum_message_udf(model, spectrum_band_keys(), fallback=fallback)
+    staged = records.select(*POSITION_COLUMNS, "timestamp", udf(F.col("value")).alias("_s"))
+    return staged.select(
+        *POSITION_COLUMNS, "timestamp", F.col("_s.is_object").alias("is_object"),
+        decode.local_time(F.col("_s.time_text")).alias("Time_stream"),
+        F.col("_s.Cust").alias("Cust"), F.col("_s.Project_ID").alias("Project_ID"),
+        F.col("_s.BatchID").alias("BatchID"), F.col("_s.Scan").alias("Scan"),
+        *[F.col("_s.band")[i].alias(c) for i, c in enumerate(BAND_COLUMNS)],
+        F.col("_s.prediction").cast("float").alias("prediction"),
+        F.col("_s.score_ok").alias("score_ok"),
     )
-    return scoring.score_spectrum(wide, [F.col(c) for c in BAND_COLUMNS], model, fallback=fallback)
 
 
 SPECTRUM_OUTPUT = POSITION_COLUMNS + ["Time_stream", "Cust", "Project_ID", "BatchID", "Scan"] + BAND_COLUMNS + [
