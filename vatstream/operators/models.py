@@ -19,10 +19,11 @@ MAX_PARAMETER_ROWS = 1_000_000
 
 
 def _bounded_collect(df: DataFrame, what: str) -> list:
-    n = df.count()
-    if n > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what} has {n} rows; more than {MAX_PARAMETER_ROWS} is not a model")
-    return df.collect()
+    """Collect a parameter table, failing if it holds more rows than a model can."""
+    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
+    if len(rows) > MAX_PARAMETER_ROWS:
+        raise ValueError(f"{what} has more than {MAX_PARAMETER_ROWS} rows; that is not a model")
+    return rows
 
 
 def _blocks(weights: DataFrame, model: str) -> dict[str, np.ndarray]:
