@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tests.conftest import duck, rows_equal
@@ -125,3 +127,28 @@ def test_time_filter_pushes_to_scan(spark, sf001):
 def test_dashboard_refresh_writes_every_panel(spark, sf001):
     rows = dashboard.dashboard_refresh_job(spark, sf001).collect()
     assert {r.panel for r in rows} == set(dashboard.PANELS)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_window_mean_matches_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    actual = [tuple(r) for r in dashboard.process_prediction_window_mean(spark, base).collect()]
+    expected = duck(base).execute(dashboard.PROCESS_PREDICTION_WINDOW_MEAN_SQL).fetchall()
+    rows_equal(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latest_batch_reading(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rows = dashboard.latest_batch_reading(spark, base).collect()
+    expected = duck(base).execute(dashboard.LATEST_BATCH_READING_KEYS_SQL).fetchall()
+    rows_equal([tuple(r)[:4] for r in rows], expected)
+    con = duck(base)
+    for r in rows[:50]:
+        (best_scan,) = con.execute(
+            "SELECT max(Scan) FROM process_results WHERE Cust IS NOT DISTINCT FROM ? AND "
+            "Project_ID IS NOT DISTINCT FROM ? AND BatchID = ? AND Time_stream - INTERVAL 7 HOUR = ?",
+            [r.Cust, r.Project_ID, r.BatchID, r.time],
+        ).fetchone()
+        assert (best_scan is None and r.Scan is None) or best_scan == r.Scan or (
+            best_scan is not None and r.Scan is not None and math.isnan(best_scan) and math.isnan(r.Scan))

@@ -197,3 +197,36 @@ def stored_duplicate_rows(results: DataFrame, identity: list[str]) -> DataFrame:
     counted = results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(*identity, "copies")
 
+
+
+def bucketed_prediction_mean(results: DataFrame, minutes: int = 5) -> DataFrame:
+    """Mean prediction per UTC time bucket of `minutes`, customer and project.
+
+    Exact-second groups hold one reading each, so this is the series a monitoring
+    view can plot. Buckets align to the epoch; rows without a time form a bucket
+    whose bounds are null. Ordered by bucket start, nulls last.
+    """
+    bucket = F.window(local_to_utc("Time_stream"), f"{minutes} minutes")
+    staged = results.select(bucket.alias("_w"), "Cust", "Project_ID", "prediction")
+    return (
+        staged.groupBy("_w", "Cust", "Project_ID")
+        .agg(F.avg(F.col("prediction").cast("double")).alias("Predict"), F.count("prediction").alias("readings"))
+        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                "Cust", "Project_ID", "Predict", "readings")
+        .orderBy(F.asc_nulls_last("window_start"))
+    )
+
+
+def latest_batch_reading(results: DataFrame) -> DataFrame:
+    """The newest reading of every batch: its UTC time, scan, temperature and prediction.
+
+    Rows without a batch ID or a time are skipped. The newest is the latest time,
+    then the highest scan. An arg-max per batch combines map-side, so a hot batch
+    leaves one candidate per task before the shuffle.
+    """
+    staged = with_utc_time(results).where(F.col("BatchID").isNotNull() & F.col("time").isNotNull())
+    order = F.struct(F.col("time"), F.coalesce(F.col("Scan"), F.lit(float("-inf"))))
+    latest = staged.groupBy("Cust", "Project_ID", "BatchID").agg(
+        F.max_by(F.struct("time", "Scan", "Temperature", "prediction"), order).alias("_r")
+    )
+    return latest.select("Cust", "Project_ID", "BatchID", "_r.time", "_r.Scan", "_r.Temperature", "_r.prediction")

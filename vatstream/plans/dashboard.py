@@ -141,6 +141,19 @@ def scan_mean_share(spark: SparkSession, base: str) -> DataFrame:
     return metrics.share_of_total(metrics.scan_mean(_process(spark, base)), "Scan")
 
 
+def process_prediction_window_mean(spark: SparkSession, base: str, minutes: int = 5) -> DataFrame:
+    """Mean stored process prediction per 5-minute UTC bucket, customer and project."""
+    cols = _process(spark, base).select("Time_stream", "Cust", "Project_ID", "prediction")
+    return metrics.bucketed_prediction_mean(cols, minutes)
+
+
+def latest_batch_reading(spark: SparkSession, base: str) -> DataFrame:
+    """The newest stored reading of every process batch."""
+    cols = _process(spark, base).select("Cust", "Project_ID", "BatchID", "Time_stream", "Scan", "Temperature",
+                                        "prediction")
+    return metrics.latest_batch_reading(cols)
+
+
 PANELS = {
     "spectrum_prediction_mean": spectrum_prediction_mean,
     "spectrum_batch_rows": spectrum_batch_rows,
@@ -255,3 +268,16 @@ SELECT Cust, Project_ID, BatchID, Time_stream, Scan, copies FROM (
   SELECT *, count(*) AS copies FROM process_results GROUP BY ALL
 ) WHERE copies > 1
 """
+
+PROCESS_PREDICTION_WINDOW_MEAN_SQL = """
+WITH t AS (SELECT Time_stream - INTERVAL 7 HOUR AS time, Cust, Project_ID, prediction FROM process_results)
+SELECT time_bucket(INTERVAL 5 MINUTE, time, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, time, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS window_end,
+       Cust, Project_ID, avg(CAST(prediction AS DOUBLE)) AS Predict, count(prediction) AS readings
+FROM t GROUP BY ALL ORDER BY window_start ASC NULLS LAST
+"""
+
+LATEST_BATCH_READING_KEYS_SQL = """
+SELECT Cust, Project_ID, BatchID, max(Time_stream - INTERVAL 7 HOUR) AS time
+FROM process_results WHERE BatchID IS NOT NULL AND Time_stream IS NOT NULL GROUP BY ALL
+"""

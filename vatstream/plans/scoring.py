@@ -100,7 +100,8 @@ def rescore_stored_process(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def band_columns(prefix_df: DataFrame | None = None) -> list:
+def band_columns() -> list:
+    """The stored band's channel columns, ch_1300 down to ch_1051."""
     return [F.col(c) for c in BAND_COLUMNS]
 
 
