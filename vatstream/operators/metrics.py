@@ -203,8 +203,8 @@ def bucketed_prediction_mean(results: DataFrame, minutes: int = 5) -> DataFrame:
     """Mean prediction per UTC time bucket of `minutes`, customer and project.
 
     Exact-second groups hold one reading each, so this is the series a monitoring
-    view can plot. Buckets align to the epoch; rows without a time form a bucket
-    whose bounds are null. Ordered by bucket start, nulls last.
+    view can plot. Buckets align to the epoch; rows without a time belong to no
+    bucket and are left out. Ordered by bucket start.
     """
     bucket = F.window(local_to_utc("Time_stream"), f"{minutes} minutes")
     staged = results.select(bucket.alias("_w"), "Cust", "Project_ID", "prediction")
@@ -213,7 +213,7 @@ def bucketed_prediction_mean(results: DataFrame, minutes: int = 5) -> DataFrame:
         .agg(F.avg(F.col("prediction").cast("double")).alias("Predict"), F.count("prediction").alias("readings"))
         .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                 "Cust", "Project_ID", "Predict", "readings")
-        .orderBy(F.asc_nulls_last("window_start"))
+        .orderBy("window_start")
     )
 
 

@@ -274,7 +274,7 @@ WITH t AS (SELECT Time_stream - INTERVAL 7 HOUR AS time, Cust, Project_ID, predi
 SELECT time_bucket(INTERVAL 5 MINUTE, time, TIMESTAMP '1970-01-01') AS window_start,
        time_bucket(INTERVAL 5 MINUTE, time, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS window_end,
        Cust, Project_ID, avg(CAST(prediction AS DOUBLE)) AS Predict, count(prediction) AS readings
-FROM t GROUP BY ALL ORDER BY window_start ASC NULLS LAST
+FROM t WHERE time IS NOT NULL GROUP BY ALL ORDER BY window_start
 """
 
 LATEST_BATCH_READING_KEYS_SQL = """
