@@ -63,6 +63,9 @@ def test_process_stream_with_restart_equals_batch(spark, odd, process_batch):
     assert totals.messages == n == totals.scored + totals.fallback
     assert totals.malformed == batch.where(~F.col("is_object")).count()
     assert totals.fallback == batch.where(~F.col("score_ok")).count()
+    quarantined = sink.read_quarantine(spark)
+    assert quarantined.count() == totals.malformed
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
 def test_replayed_batch_is_stored_once(spark, odd):

@@ -21,7 +21,7 @@ from vatstream.schemas import (
     POSITION_COLUMNS,
     channel_index,
 )
-from vatstream.session import read_table
+from vatstream.session import new_work_dir, read_table
 from vatstream.sources import topics
 
 
@@ -90,7 +90,7 @@ def slice_band_full(spark: SparkSession, base: str) -> DataFrame:
     return d.select(*POSITION_COLUMNS, slice_array(F.col("channels"), channel_index(BAND_HIGH), N_BAND).alias("band"))
 
 
-def quarantine_malformed_messages(spark: SparkSession, base: str) -> DataFrame:
+def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages of both topics whose value is not a readable JSON object, with raw text."""
     frames = []
     for records in (_process_records(spark, base), _spectrum_records(spark, base)):
@@ -102,6 +102,17 @@ def quarantine_malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def quarantine_malformed_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the unreadable messages of both topics to a quarantine table, apart from
+    scored rows, and return that table.
+
+    `out` defaults to a fresh folder under the checkpoint root.
+    """
+    target = out or new_work_dir(spark, "quarantine")
+    malformed_messages(spark, base).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def topic_replay(spark: SparkSession, base: str) -> DataFrame:
     """Both topics from the earliest offset: each message's key and value as text."""
     return topics.replay_text(_process_records(spark, base)).unionByName(

@@ -34,7 +34,7 @@ from vatstream.schemas import (
     PROCESS_COLUMNS,
     channel_index,
 )
-from vatstream.streaming.sinks import Changelog, IdempotentAppend
+from vatstream.streaming.sinks import AppendWithQuarantine, Changelog, IdempotentAppend
 
 LIVE_TRIGGER = "5 seconds"
 PROCESS_COUNTERS = ["messages", "malformed", "scored", "fallback"]
@@ -75,10 +75,23 @@ def score_process_records(records: DataFrame, net: ProcessNetwork, fallback: flo
     """Decode and score process records (batch or stream): positions, 40 columns, prediction, score_ok.
 
     `is_object` says whether the value was a readable JSON object; it feeds the
-    malformed-message counter.
+    malformed-message counter. For unreadable values `raw_text` and `reason` carry
+    what the quarantine table stores (both null otherwise).
     """
-    decoded = decode.decode_process(records, keep=POSITION_COLUMNS + ["timestamp"], flag="is_object")
-    return scoring.score_process_network(decoded, net, fallback=fallback)
+    staged = records.withColumns({
+        "raw_text": F.col("value").cast("string"),
+        "reason": F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("unparsable")),
+    })
+    decoded = decode.decode_process(staged, keep=POSITION_COLUMNS + ["timestamp", "raw_text", "reason"],
+                                    flag="is_object")
+    quarantine = {
+        "raw_text": F.when(~F.col("is_object"), F.col("raw_text")),
+        "reason": F.when(~F.col("is_object"), F.col("reason")),
+    }
+    return scoring.score_process_network(decoded.withColumns(quarantine), net, fallback=fallback)
+
+
+QUARANTINE_COLUMNS = POSITION_COLUMNS + ["raw_text", "reason"]
 
 
 PROCESS_OUTPUT = POSITION_COLUMNS + PROCESS_COLUMNS + ["prediction", "score_ok"]
@@ -107,8 +120,8 @@ def start_process_scoring(stream: DataFrame, net: ProcessNetwork, out: str, chec
     # deduplicating exchange then carries compact typed rows instead of raw JSON.
     scored = drop_redeliveries(score_process_records(stream, net), dedup_horizon)
     observed = scored.observe("process_scoring", *[e.alias(n) for n, e in process_counters().items()])
-    sink = IdempotentAppend(out, counters=process_counters())
-    writer = observed.select(*PROCESS_OUTPUT, "is_object").writeStream.foreachBatch(sink).option(
+    sink = AppendWithQuarantine(out, QUARANTINE_COLUMNS, counters=process_counters())
+    writer = observed.select(*PROCESS_OUTPUT, "is_object", "raw_text", "reason").writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     if name:
@@ -210,6 +223,17 @@ def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: Trigger =
     return trigger.apply(writer).start(), sink
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a triggered (live) query process everything available so far, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise err
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a drain-mode query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -139,3 +139,40 @@ class Changelog(IdempotentAppend):
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+
+
+class AppendWithQuarantine(IdempotentAppend):
+    """An exactly-once sink that also writes unreadable messages to their own table.
+
+    Rows where `flag` is false go to `<path>/quarantine` (topic position, raw text,
+    reason), in the same per-batch partition scheme; all rows still go to the main
+    table, where they carry the fallback score. The batch is persisted for the two
+    writes so decoding and scoring run once.
+    """
+
+    def __init__(self, path: str, quarantine_columns: list[str], flag: str = "is_object",
+                 counters: dict | None = None):
+        super().__init__(path, counters=counters)
+        self.quarantine = f"{self.path}/quarantine"
+        self.quarantine_columns = quarantine_columns
+        self.flag = flag
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.committed(batch.sparkSession, batch_id):
+            return
+        batch = batch.persist()
+        try:
+            bad = batch.where(~F.col(self.flag)).select(*self.quarantine_columns)
+            (
+                bad.withColumn(self.partition_column, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition_column)
+                .parquet(self.quarantine)
+            )
+            super().__call__(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.quarantine).drop(self.partition_column)
