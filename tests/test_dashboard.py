@@ -152,3 +152,23 @@ def test_latest_batch_reading(spark, request, folder):
         ).fetchone()
         assert (best_scan is None and r.Scan is None) or best_scan == r.Scan or (
             best_scan is not None and r.Scan is not None and math.isnan(best_scan) and math.isnan(r.Scan))
+
+
+def test_pivot_matches_series(spark, odd):
+    series = {}
+    for r in dashboard.temperature_mean(spark, odd).collect():
+        series[(r.time, r.Cust)] = r.Temperature
+    pivot = dashboard.temperature_series_pivot(spark, odd)
+    custs = [c for c in pivot.columns if c != "time"]
+    seen = 0
+    for row in pivot.collect():
+        for c in custs:
+            key = (row.time, None if c == "null" else c)
+            v = row[c]
+            if key in series:
+                exp = series[key]
+                assert (v is None and exp is None) or v == exp or (math.isnan(v) and math.isnan(exp))
+                seen += 1
+            else:
+                assert v is None
+    assert seen == len(series)

@@ -37,3 +37,22 @@ def test_spectrum_trees_round_trip(spark, sf001):
     model = load_spectrum_model(spark.read.parquet(f"{out}/model_weights"), spark.read.parquet(f"{out}/tree_nodes"))
     assert len(model.trees) == 5 and len(model.offset) == 250
     assert all(r.prediction is not None for r in rows)
+
+
+def test_exported_trees_reproduce_spark_predictions(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import GBTRegressor
+
+    from vatstream.operators.training import export_gbt
+
+    rng = np.random.default_rng(3)
+    # Made-up regression data: 3 features, some values repeated so splits land on them.
+    x = np.round(rng.normal(size=(200, 3)), 1)
+    y = 2 * x[:, 0] - x[:, 1] ** 2 + (x[:, 2] > 0)
+    df = spark.createDataFrame([(Vectors.dense(r.tolist()), float(t)) for r, t in zip(x, y)], ["features", "label"])
+    fitted = GBTRegressor(maxDepth=3, maxIter=6, seed=1).fit(df)
+    model = export_gbt(fitted, np.zeros(3), np.ones(3))
+    spark_pred = np.array([r.prediction for r in fitted.transform(df).select("prediction").collect()])
+    ours = model.predict(x)
+    np.testing.assert_allclose(ours, spark_pred, rtol=1e-12, atol=1e-12)
