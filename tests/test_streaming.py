@@ -79,12 +79,13 @@ def test_replayed_batch_is_stored_once(spark, odd):
     assert sink.totals(spark).first().rows_seen == 13
 
 
-def test_crash_before_ledger_is_overwritten(spark, odd):
+def test_crash_before_ledger_is_ignored(spark, odd):
     sink = IdempotentAppend(new_work_dir(spark, "test-crash"))
     df = read_table(spark, odd, "process_results").limit(4)
-    # A write that landed but whose ledger row never did: replaying the batch replaces it.
-    df.withColumn("batch_id", F.lit(0).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink.table)
+    # A delivery whose files landed but whose ledger row never did: it is never read,
+    # and the replayed batch is stored once.
+    df.withColumns({"batch_id": F.lit(0).cast("long"), "attempt": F.lit("crashed")}).write.partitionBy(
+        "batch_id", "attempt").parquet(sink.table)
     sink(df, 0)
     assert sink.read(spark).count() == 4
 

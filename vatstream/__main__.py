@@ -1,10 +1,11 @@
 """Run one batch job over a table folder and write its result as Parquet.
 
-    spark-submit --py-files vatstream.zip -m vatstream JOB BASE OUT [--mode overwrite]
+    spark-submit --py-files vatstream.zip -m vatstream JOB BASE OUT
 
 JOB is a function name from `vatstream.plans` (for example `process_prediction_mean`
 or `decode_process_messages`); BASE is the folder that holds the tables; OUT is
-where the result is written. `--list` prints the available jobs.
+where the result is written; it must not exist yet. `--list` prints the available
+jobs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("base", nargs="?")
     parser.add_argument("out", nargs="?")
-    parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     from vatstream.session import build_session
 
     spark = build_session(f"vatstream-{args.job}")
-    jobs[args.job](spark, args.base).write.mode(args.mode).parquet(args.out)
+    jobs[args.job](spark, args.base).write.parquet(args.out)
     return 0
 
 

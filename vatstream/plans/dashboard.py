@@ -171,21 +171,25 @@ PANELS = {
 
 def dashboard_refresh_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One refresh of every monitoring panel: recompute each over the stored tables and
-    overwrite its table under `out` (a fresh folder under the checkpoint root by default).
+    write it under a new `refresh-<id>` folder in `out` (a fresh folder under the
+    checkpoint root by default). Earlier refreshes are left in place for readers
+    still using them; nothing is overwritten.
 
-    Returns one row per panel with the number of rows it now holds. Panels read only
-    the columns they need, so each refresh is a set of pruned scans and small
-    aggregations; a scheduler calls this once per refresh interval.
+    Returns one row per panel with its path and the number of rows it holds. Panels
+    read only the columns they need, so each refresh is a set of pruned scans and
+    small aggregations; a scheduler calls this once per refresh interval.
     """
+    import uuid
+
     from vatstream.session import new_work_dir
 
-    target = out or new_work_dir(spark, "dashboard")
+    target = f"{(out or new_work_dir(spark, 'dashboard')).rstrip('/')}/refresh-{uuid.uuid4().hex}"
     summary = None
     for name, panel in PANELS.items():
         path = f"{target}/{name}"
-        panel(spark, base).write.mode("overwrite").parquet(path)
+        panel(spark, base).write.parquet(path)
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("panel"), "rows"
+            F.lit(name).alias("panel"), F.lit(path).alias("path"), "rows"
         )
         summary = counted if summary is None else summary.unionByName(counted)
     return summary

@@ -106,10 +106,11 @@ def quarantine_malformed_messages(spark: SparkSession, base: str, out: str | Non
     """Write the unreadable messages of both topics to a quarantine table, apart from
     scored rows, and return that table.
 
-    `out` defaults to a fresh folder under the checkpoint root.
+    `out` defaults to a fresh folder under the checkpoint root; an existing `out`
+    is never written over.
     """
     target = out or new_work_dir(spark, "quarantine")
-    malformed_messages(spark, base).write.mode("overwrite").parquet(target)
+    malformed_messages(spark, base).write.parquet(target)
     return spark.read.parquet(target)
 
 

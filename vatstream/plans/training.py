@@ -67,7 +67,7 @@ def train_process_network(spark: SparkSession, base: str, out: str | None = None
     inputs = scoring.arranged_inputs()
     net = training.fit_process_network(train, inputs, F.col(PENICILLIN), offset, scale)
     target = out or new_work_dir(spark, "train-process")
-    spark.createDataFrame(net.to_rows(), WEIGHT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(net.to_rows(), WEIGHT_SCHEMA).coalesce(1).write.parquet(
         f"{target}/model_weights"
     )
     test = labelled.where(F.col("_test"))
@@ -108,10 +108,10 @@ def train_spectrum_trees(spark: SparkSession, base: str, out: str | None = None,
         features.unpersist()
     model = training.export_gbt(fitted, offset, scale)
     target = out or new_work_dir(spark, "train-spectrum")
-    spark.createDataFrame(training.spectrum_weight_rows(model), WEIGHT_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(f"{target}/model_weights")
-    spark.createDataFrame(training.tree_rows(model), NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{target}/tree_nodes")
+    weights = spark.createDataFrame(training.spectrum_weight_rows(model), WEIGHT_SCHEMA)
+    weights.coalesce(1).write.parquet(f"{target}/model_weights")
+    nodes = spark.createDataFrame(training.tree_rows(model), NODE_SCHEMA)
+    nodes.coalesce(1).write.parquet(f"{target}/tree_nodes")
     test = labelled.where(F.col("_test")).withColumnRenamed("prediction", "label")
     scored = scoring.score_spectrum(test, band_columns(), model)
     return scored.select(*SPECTRUM_IDENTITY, F.col("label").cast("double").alias("label"),

@@ -29,15 +29,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def create_result_tables(spark: SparkSession, location: str, partition_by: str | None = None) -> dict[str, str]:
-    """Create (or replace) the empty process and spectrum result tables under `location`.
+    """Create the empty process and spectrum result tables under `location`.
 
-    Returns the path of each table. With `partition_by` (for example a date column
-    the caller adds), later appends can be pruned by it.
+    Returns the path of each table. An existing table is never replaced: creating
+    over it fails. With `partition_by` (for example a date column the caller adds),
+    later appends can be pruned by it.
     """
     paths = {}
     for name, schema_fn in RESULT_SCHEMAS.items():
         path = f"{location.rstrip('/')}/{name}"
-        writer = spark.createDataFrame([], schema_fn()).write.mode("overwrite")
+        writer = spark.createDataFrame([], schema_fn()).write
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

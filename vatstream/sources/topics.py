@@ -119,14 +119,13 @@ def to_envelopes(df: DataFrame, topic: str, key: str = "key", value: str = "valu
     )
 
 
-def publish(df: DataFrame, *, servers: str | None = None, path: str | None = None,
-            mode: str = "append") -> None:
-    """Write topic records to Kafka, or to a folder of envelope files when offline."""
+def publish(df: DataFrame, *, servers: str | None = None, path: str | None = None) -> None:
+    """Append topic records to Kafka, or to a folder of envelope files when offline."""
     if servers:
         df.select("key", "value", "topic").write.format("kafka").option(
             "kafka.bootstrap.servers", servers
         ).save()
     elif path:
-        df.write.mode(mode).parquet(path)
+        df.write.mode("append").parquet(path)
     else:
         raise ValueError("give either servers or path")

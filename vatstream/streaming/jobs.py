@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vatstream.functions import decode
@@ -92,6 +93,13 @@ def score_process_records(records: DataFrame, net: ProcessNetwork, fallback: flo
 
 
 QUARANTINE_COLUMNS = POSITION_COLUMNS + ["raw_text", "reason"]
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("raw_text", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 PROCESS_OUTPUT = POSITION_COLUMNS + PROCESS_COLUMNS + ["prediction", "score_ok"]
@@ -120,7 +128,8 @@ def start_process_scoring(stream: DataFrame, net: ProcessNetwork, out: str, chec
     # deduplicating exchange then carries compact typed rows instead of raw JSON.
     scored = drop_redeliveries(score_process_records(stream, net), dedup_horizon)
     observed = scored.observe("process_scoring", *[e.alias(n) for n, e in process_counters().items()])
-    sink = AppendWithQuarantine(out, QUARANTINE_COLUMNS, counters=process_counters())
+    sink = AppendWithQuarantine(out, QUARANTINE_COLUMNS, counters=process_counters(),
+                                quarantine_schema=QUARANTINE_SCHEMA)
     writer = observed.select(*PROCESS_OUTPUT, "is_object", "raw_text", "reason").writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )

@@ -2,22 +2,26 @@
 
 Spark replays a micro-batch whose commit it did not record (after a crash or a lost
 executor), handing `foreachBatch` the same batch id and the same rows again. A plain
-append would then store them twice. These sinks make the write idempotent:
-
-* `IdempotentAppend` writes each batch into its own `batch_id=<id>` partition with
-  dynamic partition overwrite, so a replay replaces rather than adds, and records
-  the committed batch id (with counters) in a ledger table; a batch id already in
-  the ledger is skipped outright.
+append would then store them twice. These sinks make the write idempotent without
+ever deleting anything:
+
+* `IdempotentAppend` writes each delivery of a batch into a fresh
+  `batch_id=<id>/attempt=<uuid>` folder and then records the batch id with that
+  attempt (and counters) in a ledger table. Readers keep only the recorded attempt
+  of each batch, so a delivery that crashed before its ledger row is simply never
+  read, and a batch id already in the ledger is skipped outright.
 * `Changelog` stores the changed rows of an update-mode aggregation the same way;
   `current_rows` reads the newest version of every key.
+* `AppendWithQuarantine` also writes unreadable messages to their own table.
 
-Both keep every table under a caller-given folder, normally on the shared storage
-that also holds the query checkpoint.
+All tables live under a caller-given folder, normally on the shared storage that
+also holds the query checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from pyspark.sql import types as T
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("counters", T.MapType(T.StringType(), T.LongType())),
@@ -84,38 +89,68 @@ class IdempotentAppend:
                 self._committed = {r.batch_id for r in ids.collect()}
         return batch_id in self._committed
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _write_attempt(self, df: DataFrame, target: str, batch_id: int, attempt: str) -> None:
+        df.withColumns({
+            self.partition_column: F.lit(batch_id).cast("long"),
+            "attempt": F.lit(attempt),
+        }).write.mode("append").partitionBy(self.partition_column, "attempt").parquet(target)
+
+    def _record(self, spark: SparkSession, batch_id: int, attempt: str, rows: int, counts: dict) -> None:
+        row = [(int(batch_id), attempt, int(rows), dt.datetime.now(dt.timezone.utc), counts)]
+        spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger)
+        if self._committed is not None:
+            self._committed.add(int(batch_id))
+
+    def write_batch(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write one delivery under `attempt`, then record it in the ledger."""
         spark = batch.sparkSession
-        if self.committed(spark, batch_id):
-            return
-        obs = Observation(f"batch_{batch_id}")
+        obs = Observation(f"batch_{batch_id}_{attempt}")
         exprs = [F.count(F.lit(1)).alias("_rows")] + [e.alias(n) for n, e in self.counters.items()]
-        observed = batch.observe(obs, *exprs)
-        (
-            observed.withColumn(self.partition_column, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_column)
-            .parquet(self.table)
-        )
+        self._write_attempt(batch.observe(obs, *exprs), self.table, batch_id, attempt)
         metrics = obs.get
         counts = {n: int(metrics.get(n) or 0) for n in self.counters}
-        row = [(int(batch_id), int(metrics.get("_rows") or 0), dt.datetime.now(dt.timezone.utc), counts)]
-        spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger)
-        if self._committed is not None:
-            self._committed.add(int(batch_id))
+        self._record(spark, batch_id, attempt, int(metrics.get("_rows") or 0), counts)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.committed(batch.sparkSession, batch_id):
+            return
+        self.write_batch(batch, batch_id, uuid.uuid4().hex)
+
+    def _committed_attempts(self, spark: SparkSession) -> DataFrame:
+        """The first recorded attempt of every committed batch."""
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
+        first = ledger.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+        return first.withColumnRenamed("batch_id", self.partition_column)
+
+    def _read_committed(self, spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
+        """Rows of committed attempts only; attempts without a ledger row are ignored.
+
+        The ledger holds one row per micro-batch, so the semi join's small side grows
+        with the number of batches, not with the data; adaptive execution broadcasts
+        it while it is small. A table that never received a row reads as empty with
+        `schema`.
+        """
+        if schema is not None and not _path_exists(spark, target):
+            full = T.StructType(schema.fields + [T.StructField(self.partition_column, T.LongType()),
+                                                 T.StructField("attempt", T.StringType())])
+            return spark.createDataFrame([], full)
+        df = spark.read.parquet(target)
+        return df.join(self._committed_attempts(spark), [self.partition_column, "attempt"], "left_semi")
 
     def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
         """The stored table: every committed batch's rows."""
-        df = spark.read.parquet(self.table)
+        df = self._read_committed(spark, self.table).drop("attempt")
         return df if keep_batch_id else df.drop(self.partition_column)
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """One row with each counter summed over committed batches (0 when none)."""
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        return ledger.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
-            *[F.coalesce(F.sum(F.col("counters")[n]), F.lit(0)).cast("long").alias(n) for n in self.counters],
+        first = ledger.groupBy("batch_id").agg(
+            F.min_by(F.struct("rows", "counters"), "committed_at").alias("_c")
+        )
+        return first.agg(
+            F.coalesce(F.sum("_c.rows"), F.lit(0)).cast("long").alias("rows"),
+            *[F.coalesce(F.sum(F.col("_c.counters")[n]), F.lit(0)).cast("long").alias(n) for n in self.counters],
         )
 
 
@@ -140,39 +175,36 @@ class Changelog(IdempotentAppend):
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-
 class AppendWithQuarantine(IdempotentAppend):
     """An exactly-once sink that also writes unreadable messages to their own table.
 
     Rows where `flag` is false go to `<path>/quarantine` (topic position, raw text,
-    reason), in the same per-batch partition scheme; all rows still go to the main
-    table, where they carry the fallback score. The batch is persisted for the two
-    writes so decoding and scoring run once.
+    reason) under the same batch and attempt; all rows still go to the main table,
+    where they carry the fallback score. The batch is persisted for the two writes
+    so decoding and scoring run once.
     """
 
     def __init__(self, path: str, quarantine_columns: list[str], flag: str = "is_object",
-                 counters: dict | None = None):
+                 counters: dict | None = None, quarantine_schema: T.StructType | None = None):
         super().__init__(path, counters=counters)
         self.quarantine = f"{self.path}/quarantine"
         self.quarantine_columns = quarantine_columns
+        self.quarantine_schema = quarantine_schema
         self.flag = flag
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch.sparkSession, batch_id):
             return
+        attempt = uuid.uuid4().hex
         batch = batch.persist()
         try:
             bad = batch.where(~F.col(self.flag)).select(*self.quarantine_columns)
-            (
-                bad.withColumn(self.partition_column, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition_column)
-                .parquet(self.quarantine)
-            )
-            super().__call__(batch, batch_id)
+            self._write_attempt(bad, self.quarantine, batch_id, attempt)
+            self.write_batch(batch, batch_id, attempt)
         finally:
             batch.unpersist()
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine).drop(self.partition_column)
+        """The quarantined messages of every committed batch."""
+        df = self._read_committed(spark, self.quarantine, self.quarantine_schema)
+        return df.drop(self.partition_column, "attempt")
