@@ -168,3 +168,14 @@ def test_history_duckdb_count(spark, sf001):
         "SELECT count(*) FROM history_lines WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''"
     ).fetchone()
     assert history.history_scan(spark, sf001).count() == n
+
+
+def test_file_without_header_keeps_rows(spark):
+    # Made-up recorded file whose header line is missing: rows stay, fields are null.
+    lines = spark.createDataFrame(
+        [("a.csv", 2, "0.2,1,2"), ("a.csv", 3, ""), ("a.csv", 4, "0.4,3,4\r")],
+        "file_name string, line_no int, line string",
+    )
+    rows = sorted(parse_history(lines).collect(), key=lambda r: r.row_no)
+    assert [r.row_no for r in rows] == [1, 2]
+    assert all(r.time_h is None and r.Aeration_rate is None for r in rows)

@@ -70,12 +70,13 @@ def parse_history(lines: DataFrame, block_size: int | None = None) -> DataFrame:
     kwargs = {} if block_size is None else {"block_size": block_size}
     numbered = running_count(body, ["file_name"], "line_no", F.col("line") != F.lit(""), "row_no", **kwargs)
     data = numbered.where(F.col("line") != F.lit(""))
-    with_layout = data.join(header_layouts(cleaned), on="file_name", how="inner")
+    # A file whose header line is missing keeps its rows, with every field null.
+    with_layout = data.join(header_layouts(cleaned), on="file_name", how="left")
     # Parse each line once into a column; the per-label lookups then index it.
     with_layout = with_layout.select("file_name", "row_no", "layout", _csv_fields(F.col("line")).alias("_f"))
     fields = F.col("_f")
     values = [
-        _to_double(F.when(F.col("layout")[i] > 0, F.element_at(fields, F.col("layout")[i])))
+        _to_double(F.when(F.coalesce(F.col("layout")[i], F.lit(0)) > 0, F.element_at(fields, F.col("layout")[i])))
         for i in range(len(HISTORY_LABELS))
     ]
     return with_layout.select(
