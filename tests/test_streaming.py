@@ -134,6 +134,9 @@ def test_spectrum_stream_equals_batch(spark, odd):
     batch = jobs.score_spectrum_records(dedupe_positions(records), model)
     cols = POSITION_COLUMNS + ["Cust", "BatchID", "Scan", "prediction", "score_ok"]
     assert _rows(sink.read(spark), cols) == _rows(batch, cols)
+    quarantine_cols = ["topic", "partition", "offset", "raw_text", "reason"]
+    assert _rows(sink.read_quarantine(spark), quarantine_cols) == _rows(
+        batch.where(~F.col("is_object")), quarantine_cols)
 
 
 def test_counters_reject_unknown_names():

@@ -146,15 +146,20 @@ def spectrum_band_keys() -> list[str]:
 def score_spectrum_records(records: DataFrame, model: SpectrumModel, fallback: float | None = 0.0) -> DataFrame:
     """Decode the band, zero-fill and score Raman records (batch or stream).
 
-    Output: positions, broker time, `is_object`, identity (batch and scan
+    Output: positions, broker time, `is_object` with the quarantine columns
+    `raw_text` and `reason` (null for readable values), identity (batch and scan
     zero-filled), the 250 band channels as ch_1300 ... ch_1051, prediction and
     score_ok. Only the band's keys are read from each message; channels outside it
     play no part. Decode and score run in one Arrow UDF per batch.
     """
     udf = scoring.spectrum_message_udf(model, spectrum_band_keys(), fallback=fallback)
-    staged = records.select(*POSITION_COLUMNS, "timestamp", udf(F.col("value")).alias("_s"))
+    staged = records.select(*POSITION_COLUMNS, "timestamp", "value", udf(F.col("value")).alias("_s"))
+    unreadable = ~F.col("_s.is_object")
     return staged.select(
         *POSITION_COLUMNS, "timestamp", F.col("_s.is_object").alias("is_object"),
+        F.when(unreadable, F.col("value").cast("string")).alias("raw_text"),
+        F.when(unreadable, F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("unparsable"))).alias(
+            "reason"),
         decode.local_time(F.col("_s.time_text")).alias("Time_stream"),
         F.col("_s.Cust").alias("Cust"), F.col("_s.Project_ID").alias("Project_ID"),
         F.col("_s.BatchID").alias("BatchID"), F.col("_s.Scan").alias("Scan"),
@@ -171,7 +176,11 @@ SPECTRUM_OUTPUT = POSITION_COLUMNS + ["Time_stream", "Cust", "Project_ID", "Batc
 def start_spectrum_scoring(stream: DataFrame, model: SpectrumModel, out: str, checkpoint: str,
                            trigger: Trigger = Trigger(), dedup_horizon: str | None = None,
                            name: str | None = None) -> tuple[StreamingQuery, IdempotentAppend]:
-    """Start the Raman scoring job: decode the band, zero-fill, score, append exactly once."""
+    """Start the Raman scoring job: decode the band, zero-fill, score, append exactly once.
+
+    Unreadable messages are kept (scored as flat spectra, as the stored table shows)
+    and also written to the sink's quarantine table.
+    """
     scored = drop_redeliveries(score_spectrum_records(stream, model), dedup_horizon)
     counters = {
         "messages": F.count(F.lit(1)),
@@ -179,8 +188,8 @@ def start_spectrum_scoring(stream: DataFrame, model: SpectrumModel, out: str, ch
         "scored": F.count(F.when(F.col("score_ok"), True)),
         "fallback": F.count(F.when(~F.col("score_ok"), True)),
     }
-    sink = IdempotentAppend(out, counters=counters)
-    writer = scored.select(*SPECTRUM_OUTPUT, "is_object").writeStream.foreachBatch(sink).option(
+    sink = AppendWithQuarantine(out, QUARANTINE_COLUMNS, counters=counters, quarantine_schema=QUARANTINE_SCHEMA)
+    writer = scored.select(*SPECTRUM_OUTPUT, "is_object", "raw_text", "reason").writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     if name:

@@ -130,11 +130,14 @@ class IdempotentAppend:
         it while it is small. A table that never received a row reads as empty with
         `schema`.
         """
-        if schema is not None and not _path_exists(spark, target):
+        if schema is not None:
             full = T.StructType(schema.fields + [T.StructField(self.partition_column, T.LongType()),
                                                  T.StructField("attempt", T.StringType())])
-            return spark.createDataFrame([], full)
-        df = spark.read.parquet(target)
+            if not _path_exists(spark, target):
+                return spark.createDataFrame([], full)
+            df = spark.read.schema(full).parquet(target)
+        else:
+            df = spark.read.parquet(target)
         return df.join(self._committed_attempts(spark), [self.partition_column, "attempt"], "left_semi")
 
     def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
