@@ -189,7 +189,8 @@ def start_spectrum_scoring(stream: DataFrame, model: SpectrumModel, out: str, ch
         "fallback": F.count(F.when(~F.col("score_ok"), True)),
     }
     sink = AppendWithQuarantine(out, QUARANTINE_COLUMNS, counters=counters, quarantine_schema=QUARANTINE_SCHEMA)
-    writer = scored.select(*SPECTRUM_OUTPUT, "is_object", "raw_text", "reason").writeStream.foreachBatch(sink).option(
+    observed = scored.observe("spectrum_scoring", *[e.alias(n) for n, e in counters.items()])
+    writer = observed.select(*SPECTRUM_OUTPUT, "is_object", "raw_text", "reason").writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     if name:
