@@ -147,3 +147,8 @@ def test_counters_reject_unknown_names():
     with pytest.raises(ValueError):
         c.add("messages", -1)
     assert c.as_dict() == {"messages": 3, "malformed": 0}
+
+
+def test_sink_with_nothing_committed(spark):
+    sink = IdempotentAppend(new_work_dir(spark, "test-empty"), counters={"rows_seen": F.count(F.lit(1))})
+    assert sink.totals(spark).first().rows_seen == 0

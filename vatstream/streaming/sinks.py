@@ -116,9 +116,15 @@ class IdempotentAppend:
             return
         self.write_batch(batch, batch_id, uuid.uuid4().hex)
 
+    def _ledger(self, spark: SparkSession) -> DataFrame:
+        """The ledger table; empty when no batch has been committed yet."""
+        if not _path_exists(spark, self.ledger):
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
+
     def _committed_attempts(self, spark: SparkSession) -> DataFrame:
         """The first recorded attempt of every committed batch."""
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
+        ledger = self._ledger(spark)
         first = ledger.groupBy("batch_id").agg(F.min_by("attempt", "committed_at").alias("attempt"))
         return first.withColumnRenamed("batch_id", self.partition_column)
 
@@ -147,7 +153,7 @@ class IdempotentAppend:
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """One row with each counter summed over committed batches (0 when none)."""
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
+        ledger = self._ledger(spark)
         first = ledger.groupBy("batch_id").agg(
             F.min_by(F.struct("rows", "counters"), "committed_at").alias("_c")
         )
