@@ -1,4 +1,4 @@
-"""Dashboard panels against their reference SQL, on the regular and the odd tables."""
+"""Dashboard panels against the same panels written as plain SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 

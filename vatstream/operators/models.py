@@ -57,7 +57,7 @@ class ProcessNetwork:
         return self.w0.shape[0]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Reference evaluation in NumPy for an (n, 7) matrix of arranged inputs."""
+        """Direct NumPy evaluation for an (n, 7) matrix of arranged inputs."""
         z = (x - self.offset) / self.scale
         h = np.maximum(0.0, self.b0 + z @ self.w0.T)
         return self.b1 + h @ self.w1
@@ -137,7 +137,7 @@ class SpectrumModel:
     trees: list[Tree] = field(default_factory=list)
 
     def predict(self, z: np.ndarray) -> np.ndarray:
-        """Reference evaluation in NumPy for an (n, 250) matrix of scaled derivatives."""
+        """Direct NumPy evaluation for an (n, 250) matrix of scaled derivatives."""
         out = np.full(z.shape[0], self.base_score, dtype=np.float64)
         for t in self.trees:
             for r in range(z.shape[0]):

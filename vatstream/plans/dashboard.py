@@ -195,7 +195,7 @@ def dashboard_refresh_job(spark: SparkSession, base: str, out: str | None = None
     return summary
 
 
-# Reference SQL, one statement per panel, over tables registered under their names.
+# The same panels as plain SQL, one statement each, over tables registered under their names.
 
 PREDICTION_MEAN_SQL = """
 SELECT Time_stream - INTERVAL 7 HOUR AS time, Cust, Project_ID, avg(CAST(prediction AS DOUBLE)) AS Predict
