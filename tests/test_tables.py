@@ -45,3 +45,24 @@ def test_prediction_mean_from_messages(spark, sf001):
     df = scoring.message_prediction_mean(spark, sf001)
     assert df.columns == ["time", "Cust", "Project_ID", "Predict"]
     assert df.where(F.col("Predict").isNull()).count() == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_k_takes_per_partition(spark, sf001):
+    from vatstream.plans import dashboard
+
+    plan = _plan(dashboard.newest_process_values_top_k(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_panel_aggregates_partially_before_shuffle(spark, sf001):
+    from vatstream.plans import dashboard
+
+    df = dashboard.process_prediction_mean(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_avg" in plan
+    assert "ReadSchema: struct<Cust:string,Project_ID:string,Time_stream:timestamp_ntz,prediction:float>" in plan
