@@ -136,7 +136,11 @@ def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
+def default_vocabulary() -> str:
+    """The byte-pair vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def pack_documents(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
-    """All documents as packed rows of token ids; `vocabulary` defaults to one in TOKENIZER_DIR."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_tokens(read_table(spark, base, "documents"), vocabulary)
+    """All documents as packed rows of token ids."""
+    return pack_tokens(read_table(spark, base, "documents"), vocabulary or default_vocabulary())
