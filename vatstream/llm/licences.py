@@ -45,6 +45,7 @@ CLASSES = [ORDINARY, UNKNOWN, *sorted(NOTICES)]
 FEATURES = 1 << 16
 SAMPLE_ROWS = 5000
 LEAST_SHARED = 0.6
+LEAST_RELATED = 0.3  # below, a paragraph is no licence notice at all
 
 
 def _words(paragraph: Column) -> Column:
@@ -104,15 +105,15 @@ def find_licences(docs: DataFrame, model: PipelineModel, surely: float = 0.5) ->
     family = F.element_at(F.array(*map(F.lit, CLASSES)),
                           F.array_position("chances", F.array_max("chances")).cast("int"))
     shared = F.lit(0.0)
-    for name, texts in NOTICES.items():
+    for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items():
         parts = []
         for text in texts:
             notice = F.array_distinct(_words(F.lit(text)))
             parts.append(F.size(F.array_intersect("words", notice)) / F.size(notice))
-        shared = F.when(F.col("best") == name, reduce(F.greatest, parts) if len(parts) > 1 else parts[0]).otherwise(shared)
+        shared = F.when(F.col("best") == name, reduce(F.greatest, parts)).otherwise(shared)
     found = scored.withColumn("best", family).withColumn("shared", shared)
     sure = (F.array_max("chances") >= surely) & (F.col("shared") >= LEAST_SHARED)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
+    return found.filter(F.col("shared") >= LEAST_RELATED).select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
                         F.array_max("chances").alias("probability"), "shared")
 
 
