@@ -29,6 +29,7 @@ from vatstream.session import read_table
 SHINGLE = 5
 FREQUENT = 32  # documents; shingles in more come last in the order
 PIVOT_ROUNDS = 3
+PIVOTS = 8  # kept per set to bound overlaps
 FLUSH = 4_000_000  # shingles that a task holds before it passes them on
 BUCKET_ENTRIES = 4_000_000
 
@@ -305,19 +306,29 @@ def _remaining_links(entries: DataFrame, done: DataFrame, sets: DataFrame) -> Da
                      F.when(F.col("x.node") < F.col("y.node"), F.col("x.n")).otherwise(F.col("y.n")).alias("size_a"))
              .distinct().join(done, ["a", "b"], "left_anti"))
     # Both compared with one pivot: they share at most what both share with it and what neither does.
-    by_pivot = done.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "overlap").union(
-        done.select("b", "a", "overlap")).groupBy("node").agg(F.max(F.struct("overlap", "pivot")).alias("near"))
-    near = stage(by_pivot, "nearest-pivots")
     size_b = F.col("total") - F.col("size_a")
-    most = (F.least("p.overlap", "q.overlap")
-            + F.least(F.col("size_a") - F.col("p.overlap"), size_b - F.col("q.overlap")))
-    ruled_out = (F.col("p.pivot") == F.col("q.pivot")) & (7 * most < 3 * F.col("total"))
+    most = lambda p, q: (F.least(p.overlap, q.overlap)
+                         + F.least(F.col("size_a") - p.overlap, size_b - q.overlap))
+    ruled_out = F.exists("p", lambda p: F.exists("q", lambda q: (p.pivot == q.pivot)
+                                                 & (7 * most(p, q) < 3 * F.col("total"))))
+    near = stage(_nearest_pivots(done), "nearest-pivots")
     open_pairs = (pairs.join(near.select(F.col("node").alias("a"), F.col("near").alias("p")), "a", "left")
                   .join(near.select(F.col("node").alias("b"), F.col("near").alias("q")), "b", "left")
                   .filter(~F.coalesce(ruled_out, F.lit(False))).select("a", "b"))
     return stage(_compare(stage(open_pairs, "open-pairs"), sets), "open-overlaps").filter("linked").select("a", "b")
 
 
+def _nearest_pivots(done: DataFrame) -> DataFrame:
+    """Per set the PIVOTS busiest pivots it was compared with, and the overlaps."""
+    both = done.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "overlap").union(
+        done.select("b", "a", "overlap"))
+    busy = both.groupBy("pivot").agg(F.count("*").alias("n")).filter("n > 2")
+    ranked = both.join(busy, "pivot").select("node", "pivot", F.struct("n", "pivot", "overlap").alias("seen"))
+    # A set meets a pivot for each of its prefix shingles and rounds at most.
+    return ranked.groupBy("node").agg(
+        F.slice(F.sort_array(F.collect_list("seen"), asc=False), 1, PIVOTS).alias("near"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
