@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
 from tests.conftest import duck, rows_equal
+from vatstream.session import new_work_dir
 from vatstream.plans import dashboard
 
 CASES = [
@@ -158,12 +160,15 @@ def test_pivot_matches_series(spark, odd):
     series = {}
     for r in dashboard.temperature_mean(spark, odd).collect():
         series[(r.time, r.Cust)] = r.Temperature
-    pivot = dashboard.temperature_series_pivot(spark, odd)
+    path = new_work_dir(spark, "test-pivot")
+    dashboard.temperature_series_pivot(spark, odd).write.parquet(path)  # storage refuses names alike but for case
+    pivot = spark.read.parquet(path)
+    assert len({c.lower() for c in pivot.columns}) == len(pivot.columns)
     custs = [c for c in pivot.columns if c != "time"]
     seen = 0
     for row in pivot.collect():
         for c in custs:
-            key = (row.time, None if c == "null" else c)
+            key = (row.time, None if c == "null" else re.sub(r"_\d+$", "", c))
             v = row[c]
             if key in series:
                 exp = series[key]

@@ -36,10 +36,9 @@ from vatstream.schemas import (
     process_json_schema,
 )
 
-CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {
     "timestampNTZFormat": LOCAL_TIME_FORMAT,
-    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -51,17 +50,23 @@ def message_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when `text` is a readable JSON object; never null.
+def parse_objects(text: Column, schema: T.StructType) -> Column:
+    """Parse a value as the only element of a JSON array.
 
-    `parsed` is a `from_json` struct that carries the corrupt-record column. Most
-    values parse cleanly and are settled by that column alone; only values that
-    failed some conversion are parsed again as a string map, which succeeds for
-    any object, NaN tokens and mistyped fields included, and fails otherwise.
+    Text around an object, a second object and values that aren't objects then show in the
+    array, which a direct parse would let pass.
     """
-    clean = parsed[CORRUPT].isNull()
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.coalesce(text.isNotNull() & (clean | as_map.isNotNull()), F.lit(False))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True when the value given to `parse_objects` is one readable JSON object; never null."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def the_object(parsed: Column) -> Column:
+    """The object parsed, null if the value isn't exactly one."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def _quoted_pattern(key: str) -> str:
@@ -81,20 +86,16 @@ def _strict_double(parsed_value: Column, text: Column, key: str) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed_value)
 
 
-def parse_process(text: Column, with_corrupt: bool = True, keys: list[str] | None = None) -> Column:
-    """`from_json` of a process message with the declared keys (all 40, or `keys`).
+def parse_process(text: Column, keys: list[str] | None = None) -> Column:
+    """Parse a process message with the declared keys (all 40, or `keys`).
 
-    With `with_corrupt`, the struct also carries the corrupt-record column that the
-    readable-object test needs. Narrowing `keys` skips converting fields a job
-    does not use.
+    Narrowing `keys` skips converting fields a job does not use.
     """
     schema = process_json_schema()
     if keys is not None:
         wanted = set(keys)
         schema = T.StructType([f for f in schema.fields if f.name in wanted])
-    if with_corrupt:
-        return F.from_json(text, schema.add(CORRUPT, T.StringType()), JSON_OPTIONS)
-    return F.from_json(text, schema, {"timestampNTZFormat": LOCAL_TIME_FORMAT, "mode": "PERMISSIVE"})
+    return parse_objects(text, schema)
 
 
 def process_columns(parsed: Column, text: Column, fields: list[tuple[str, str]] = PROCESS_FIELDS) -> list[Column]:
@@ -120,9 +121,9 @@ def decode_process(df, value: str = "value", keep: list[str] | None = None, flag
     fields = PROCESS_FIELDS if columns is None else [(k, n) for k, n in PROCESS_FIELDS if n in set(columns)]
     keys = None if columns is None else [k for k, _ in fields]
     staged = df.select(*keep, message_text(value).alias("_text"))
-    parsed = parse_process(F.col("_text"), with_corrupt=bool(flag), keys=keys)
-    staged = staged.select(*keep, "_text", parsed.alias("_p"))
-    extra = [is_json_object(F.col("_text"), F.col("_p")).alias(flag)] if flag else []
+    staged = staged.select(*keep, "_text", parse_process(F.col("_text"), keys=keys).alias("_a"))
+    staged = staged.select(*keep, "_text", "_a", the_object(F.col("_a")).alias("_p"))
+    extra = [is_json_object(F.col("_a")).alias(flag)] if flag else []
     return staged.select(*keep, *process_columns(F.col("_p"), F.col("_text"), fields), *extra)
 
 

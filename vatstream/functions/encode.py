@@ -19,7 +19,9 @@ from vatstream.schemas import LOCAL_TIME_FORMAT
 def _json_value(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(f"`{name}`")
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring(c.cast("string"), 1, 19)  # a format function would apply the session's zone
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, LOCAL_TIME_FORMAT)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         x = c.cast("double")

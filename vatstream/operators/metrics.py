@@ -90,14 +90,25 @@ def last_not_null(series: DataFrame, keys: list[str], time: str, value: str) ->
 
 
 def series_pivot(series: DataFrame, time: str, label: str, value: str,
-                 labels: list[str] | None = None) -> DataFrame:
+                 labels: list[str | None] | None = None) -> DataFrame:
     """One row per instant, one column per label value, gaps null.
 
-    Pass `labels` when they are known to skip the extra job that finds them.
+    Columns are named for their exact label (`null` for a missing one). Storage formats ignore
+    case, so a name that an earlier column has in another case gets the suffix `_2`, `_3` and so
+    on. Pass `labels` when they are known to skip the extra job that finds them.
     """
-    grouped = series.groupBy(time)
-    pivoted = grouped.pivot(label, labels) if labels is not None else grouped.pivot(label)
-    return pivoted.agg(F.first(value, ignorenulls=True)).orderBy(F.asc_nulls_last(time))
+    if labels is None:
+        labels = [r[0] for r in series.select(label).distinct().orderBy(F.asc_nulls_last(label)).collect()]
+    used, columns = {time.lower()}, []
+    for found in labels:
+        name, n = str(found) if found is not None else "null", 1
+        while (free := name if n == 1 else f"{name}_{n}").lower() in used:
+            n += 1
+        used.add(free.lower())
+        columns.append(F.first(F.when(F.col(label).eqNullSafe(F.lit(found)), F.col(value)), ignorenulls=True).alias(free))
+    rows = series.groupBy(time)
+    pivoted = rows.agg(*columns) if columns else series.select(time).distinct()
+    return pivoted.orderBy(F.asc_nulls_last(time))
 
 
 def prediction_series(results: DataFrame) -> DataFrame:

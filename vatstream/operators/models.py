@@ -15,22 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PARAMETER_ROWS = 1_000_000
-
-
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    """Collect a parameter table, failing if it holds more rows than a model can."""
-    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what} has more than {MAX_PARAMETER_ROWS} rows; that is not a model")
-    return rows
-
-
 def _blocks(weights: DataFrame, model: str) -> dict[str, np.ndarray]:
-    rows = _bounded_collect(
-        weights.where(F.col("model") == model).select("block", "row", "col", "value"),
-        f"model_weights[{model}]",
-    )
+    rows = (
+        weights.where(F.col("model") == model).select("block", "row", "col", "value")
+    ).collect()
     shapes: dict[str, tuple[int, int]] = {}
     for r in rows:
         h, w = shapes.get(r["block"], (0, 0))
@@ -154,10 +142,9 @@ def _opt_float(v) -> float | None:
 
 
 def load_trees(nodes: DataFrame, model: str = "spectrum") -> list[Tree]:
-    rows = _bounded_collect(
-        nodes.where(F.col("model") == model).select("tree", "node", "feature", "threshold", "left", "right", "leaf"),
-        f"tree_nodes[{model}]",
-    )
+    rows = (
+        nodes.where(F.col("model") == model).select("tree", "node", "feature", "threshold", "left", "right", "leaf")
+    ).collect()
     by_tree: dict[int, list] = {}
     for r in rows:
         by_tree.setdefault(r["tree"], []).append(r)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vatstream.functions.decode import CORRUPT, message_text
+from vatstream.functions.decode import message_text, parse_objects, the_object
 from vatstream.functions.time import local_to_utc, ntz_epoch_micros
 from vatstream.schemas import POSITION_COLUMNS, PROCESS_KEYS, PROCESS_TEXT_KEYS, PROCESS_TIME_KEY
 
@@ -65,11 +65,11 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     one small code per key; codes are counted per (key, code) with map-side
     partial counts, so the shuffle carries at most five rows per key per task.
     """
-    schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys]).add(CORRUPT, T.StringType())
+    schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys])
     text = message_text("value")
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = the_object(parse_objects(text, schema))
     staged = records.select(text.alias("_t"), parsed.alias("_p")).where(
-        F.col("_t").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+        F.col("_p").isNotNull()
     )
     typed = staged.select(
         *[F.col("_p")[k].alias(f"v{i}") for i, k in enumerate(keys)],

@@ -259,22 +259,33 @@ def score_with(df: DataFrame, features: Column, make_predictor: Callable[[], Cal
     `make_predictor` runs once per Python worker and returns a function from an
     (n, k) float64 matrix to n predictions; it may call a remote service. Rows are
     sent in Arrow batches of `batch_size`. Rows that fail `valid` are never sent.
-    If the predictor raises for a batch, those rows fall back rather than failing
-    the query, and `score_ok` is false for them.
+    If the predictor raises for a batch, its halves are tried again, down to single
+    rows; a row that still fails falls back, and `score_ok` is false for it.
     """
     from pyspark.ml.functions import predict_batch_udf
 
     def make_predict_fn():
         predictor = make_predictor()
 
-        def predict(x: np.ndarray) -> np.ndarray:
+        def scored(x: np.ndarray) -> np.ndarray:
             try:
-                y = np.asarray(predictor(np.asarray(x, dtype=np.float64)), dtype=np.float64).reshape(-1)
+                y = np.asarray(predictor(x), dtype=np.float64).reshape(-1)
                 if y.shape[0] != x.shape[0]:
                     raise ValueError("predictor returned the wrong number of rows")
                 return y
             except Exception:
-                return np.full(x.shape[0], np.nan)
+                if len(x) < 2:
+                    return np.full(len(x), np.nan)
+                half = len(x) // 2
+                return np.concatenate([scored(x[:half]), scored(x[half:])])
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            x = np.asarray(x, dtype=np.float64)
+            usable = ~np.isnan(x).all(axis=1)
+            out = np.full(len(x), np.nan)
+            if usable.any():
+                out[usable] = scored(x[usable])
+            return out
 
         return predict
 
@@ -282,9 +293,9 @@ def score_with(df: DataFrame, features: Column, make_predictor: Callable[[], Cal
                             input_tensor_shapes=[[input_size]] if input_size else None)
     ok = valid if valid is not None else F.coalesce(F.forall(features, lambda x: is_finite(x)), F.lit(False))
     # Spark evaluates a Python UDF on every row, even under a false CASE branch, so
-    # rows that must not be sent are replaced by a neutral placeholder instead.
+    # rows that must not be sent become all NaN, which the function leaves out.
     width = input_size if input_size else F.size(features)
-    placeholder = F.array_repeat(F.lit(0.0), width)
+    placeholder = F.array_repeat(F.lit(float("nan")), width)
     raw = F.when(ok, udf(F.when(ok, features).otherwise(placeholder)))
     fb = F.lit(None).cast("double") if fallback is None else F.lit(float(fallback))
     staged = df.withColumn("_raw", raw)

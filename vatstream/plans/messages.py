@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vatstream.functions import decode
 from vatstream.functions.features import slice_band as slice_array
@@ -96,8 +97,8 @@ def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     for records in (_process_records(spark, base), _spectrum_records(spark, base)):
         staged = topics.dedupe_positions(records.select(*POSITION_COLUMNS, "value"))
         text = decode.message_text("value")
-        parsed = F.from_json(text, "struct<_corrupt_record: string>", {"columnNameOfCorruptRecord": decode.CORRUPT})
-        flagged = staged.withColumn("is_object", decode.is_json_object(text, parsed))
+        parsed = decode.parse_objects(text, T.StructType([T.StructField("Cust", T.StringType())]))
+        flagged = staged.withColumn("is_object", decode.is_json_object(parsed))
         frames.append(quality.quarantine(flagged))
     return frames[0].unionByName(frames[1])
 

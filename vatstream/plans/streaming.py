@@ -1,7 +1,7 @@
 """Streaming queries run end to end over recorded topic tables.
 
 Each function stages a table's records as arrival files in a fresh landing folder
-(in several files, so the stream sees several micro-batches), runs the library's
+(one file for each partition of the table), runs the library's
 streaming job over that folder until it is drained, and returns the job's final
 result table. Live metrics run on their 5-second trigger until they have caught up
 with everything staged. The restart variants stage the first half of every partition, drain,
@@ -10,10 +10,9 @@ stop, stage the rest and restart from the same checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from _checks.session import ensure_checkpoint_dir
 from vatstream.plans.scoring import process_network, spectrum_model
 from vatstream.schemas import POSITION_COLUMNS
 from vatstream.session import new_work_dir, read_table
@@ -21,18 +20,17 @@ from vatstream.sources.topics import topic_stream
 from vatstream.streaming import jobs
 from vatstream.streaming.sinks import IdempotentAppend
 
-FILES_PER_STAGE = 2
+FILES_PER_TRIGGER = 16
 
 
 def _dirs(spark: SparkSession, purpose: str) -> dict[str, str]:
-    ensure_checkpoint_dir(spark)
     root = new_work_dir(spark, purpose)
     return {"landing": f"{root}/landing", "out": f"{root}/out", "checkpoint": f"{root}/checkpoint"}
 
 
-def stage(records: DataFrame, landing: str, files: int = FILES_PER_STAGE) -> None:
-    """Append records to the landing folder as `files` new files, in broker-time ranges."""
-    records.repartitionByRange(files, "timestamp").write.mode("append").parquet(landing)
+def stage(records: DataFrame, landing: str) -> None:
+    """Append records to the landing folder as new files, one for each partition they have."""
+    records.write.mode("append").parquet(landing)
 
 
 def halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +43,7 @@ def halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _stream(spark: SparkSession, landing: str) -> DataFrame:
-    return topic_stream(spark, path=landing, max_per_trigger=1)
+    return topic_stream(spark, path=landing, max_per_trigger=FILES_PER_TRIGGER)
 
 
 def process_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,19 +152,33 @@ def streaming_message_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sink.read(spark)
 
 
+def numbered_batches(rows: DataFrame, batch_rows: int) -> DataFrame:
+    """Rows with `batch`: their place in the table divided by `batch_rows`.
+
+    Spark's row identifiers hold the partition and the place in it, so only the partitions'
+    sizes are summed; no row leaves its task.
+    """
+    path = new_work_dir(rows.sparkSession, "numbered-rows")
+    record = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("record")
+    rows.select(record, F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    part = F.shiftright("id", 33).alias("part")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
+    starts = stored.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (stored.withColumn("part", part).join(starts, "part")
+            .select("record.*", F.floor(place / batch_rows).cast("long").alias("batch")))
+
+
 def microbatch_append_idempotent(spark: SparkSession, sf_dir: str, batch_rows: int = 1000,
                                  repeated_batch: int = 3) -> DataFrame:
     """Deliver the stored process table in fixed 1,000-row micro-batches, one of them twice."""
-    ensure_checkpoint_dir(spark)
     results = read_table(spark, sf_dir, "process_results")
-    indexed = results.rdd.zipWithIndex().map(lambda r: (*r[0], r[1])).toDF(results.columns + ["_idx"])
-    indexed = indexed.withColumn("_batch", (F.col("_idx") / F.lit(batch_rows)).cast("long")).cache()
-    n_batches = indexed.agg(F.max("_batch")).first()[0]
+    path = new_work_dir(spark, "micro-batches")
+    numbered_batches(results, batch_rows).repartition("batch").write.partitionBy("batch").parquet(path)
+    n_batches = -(-results.count() // batch_rows)
     sink = IdempotentAppend(new_work_dir(spark, "microbatch-append"))
-    order = list(range(0, (n_batches or 0) + 1))
-    if repeated_batch <= (n_batches or 0):
-        order.append(repeated_batch)
-    for b in order:
-        sink(indexed.where(F.col("_batch") == F.lit(b)).drop("_idx", "_batch"), b)
-    indexed.unpersist()
+    repeated = [repeated_batch] if repeated_batch < n_batches else []
+    for batch in [*range(n_batches), *repeated]:
+        sink(spark.read.schema(results.schema).parquet(f"{path}/batch={batch}"), batch)
     return sink.read(spark).select(*results.columns)

@@ -3,12 +3,14 @@
 Tables live as Parquet under one base folder, one `<name>.parquet` per table, so a
 job names a table and the folder it lives in. Work folders for checkpoints and
 staged tables come from the session's `spark.checkpoint.dir`, which a cluster points
-at shared storage; nothing here falls back to a machine-local folder.
+at shared storage; only a session that runs on one machine makes its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="vatstream-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

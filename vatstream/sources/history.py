@@ -21,14 +21,18 @@ from vatstream.schemas import MEASUREMENT_COLUMNS, MEASUREMENT_KEYS
 TIME_LABEL = "Time (h)"
 HISTORY_LABELS = [TIME_LABEL, *MEASUREMENT_KEYS]
 HISTORY_COLUMNS = ["time_h", *MEASUREMENT_COLUMNS]
-MAX_FIELDS = 64
 
 
-def _csv_fields(line: Column, width: int = MAX_FIELDS) -> Column:
-    """A CSV line's fields as an array of strings (quotes handled by Spark's CSV parser)."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def _csv_fields(line: Column) -> Column:
+    """A CSV line's fields as an array of strings, however many there are.
+
+    A comma separates fields where an even number of quotes follows it. Only lines with
+    quotes pay for that test; doubled quotes inside a quoted field become one.
+    """
+    quoted = F.split(line, ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    plain = F.transform(quoted, lambda f: F.when(
+        f.rlike('(?s)^".*"$'), F.replace(F.regexp_replace(f, '(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(line.contains('"'), plain).otherwise(F.split(line, ","))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def parse_history(lines: DataFrame, block_size: int | None = None) -> DataFrame:
     with_layout = with_layout.select("file_name", "row_no", "layout", _csv_fields(F.col("line")).alias("_f"))
     fields = F.col("_f")
     values = [
-        _to_double(F.when(F.coalesce(F.col("layout")[i], F.lit(0)) > 0, F.element_at(fields, F.col("layout")[i])))
+        _to_double(F.get(fields, F.col("layout")[i] - 1))  # position 0 and short lines give null
         for i in range(len(HISTORY_LABELS))
     ]
     return with_layout.select(

@@ -38,7 +38,10 @@ def create_result_tables(spark: SparkSession, location: str, partition_by: str |
     paths = {}
     for name, schema_fn in RESULT_SCHEMAS.items():
         path = f"{location.rstrip('/')}/{name}"
-        writer = spark.createDataFrame([], schema_fn()).write
+        schema = schema_fn()
+        if partition_by and partition_by not in schema.names:
+            schema = schema.add(partition_by, T.DateType())
+        writer = spark.createDataFrame([], schema).write
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
