@@ -49,14 +49,13 @@ LEAST_RELATED = 0.3  # below, a paragraph is no licence notice at all
 
 
 def _words(paragraph: Column) -> Column:
-    return F.filter(F.split(F.lower(paragraph), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of ASCII letters and digits, which is what licence notices consist of."""
+    return F.array_remove(F.split(F.lower(paragraph), "[^a-z0-9]+"), "")
 
 
 def _grams(words: Column) -> Column:
-    """Words and pairs of neighbours."""
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
+    """Words and pairs of neighbours; the last word has none and is repeated, which changes nothing."""
+    return F.concat(words, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -> DataFrame:

@@ -126,7 +126,9 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
              | (part(F.col("offset")) != part(F.lag("offset").over(in_order))))
     ranges = (index.select("path", "offset", "length").distinct().withColumn("new", apart.cast("int"))
               .withColumn("range", F.sum("new").over(in_order))
-              .groupBy("path", "range").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records")))
+              .groupBy("path", "range").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
+              # The index is small but what it points to isn't, so ranges are spread by number.
+              .repartition(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path", "range"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
