@@ -3,11 +3,13 @@
 Every paragraph (line) of a text becomes sparse counts of its words and word pairs. A logistic
 regression gives each licence family a probability, beside one class for ordinary text. What
 is neither ordinary nor surely of a family is an unknown licence. A family is only reported if
-the paragraph also shares enough words with one of that family's notices.
+the paragraph also shares enough words with one of that family's notices. As every notice has
+a longer word or a short name of its own, paragraphs without any of these are not classified.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -58,15 +60,20 @@ def _grams(words: Column) -> Column:
     return F.concat(words, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _has_term(words: Column) -> Column:
+    """Whether a paragraph has any of the longer words and short names that notices are made of."""
+    texts = [text for texts in [*NOTICES.values(), UNKNOWN_NOTICES] for text in texts]
+    longer = {w for text in texts for w in re.findall("[a-z0-9]+", text.lower()) if len(w) > 5}
+    return F.arrays_overlap(words, F.array(*map(F.lit, sorted(longer | {"bsd", "gnu", "gpl", "licence"}))))
+
+
 def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -> DataFrame:
     """Notices, whole and with words left out or ordinary text around them, and ordinary lines."""
     notices = [(text, CLASSES.index(name)) for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items()
                for text in texts]
     known = spark.createDataFrame(notices, "text string, label int")
-    vocabulary = sorted({w.strip(".,;:()\"").lower() for text, _ in notices for w in text.split() if len(w) > 5})
-    licence_words = F.size(F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary))))
     lines = (ordinary.select(F.explode(F.split("text", "\\R")).alias("text"))
-             .filter((F.length("text") > 0) & (licence_words == 0))
+             .filter((F.length("text") > 0) & ~_has_term(_words(F.col("text"))))
              .filter(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(100)) < 50)
              .limit(sample_rows).withColumn("label", F.lit(CLASSES.index(ORDINARY))))
     # Copy k of a notice lacks the words whose place and k have the same remainder.
@@ -97,7 +104,7 @@ def find_licences(docs: DataFrame, model: PipelineModel, surely: float = 0.5) ->
     not read.
     """
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\\R")).alias("paragraph", "line"))
-             .withColumn("words", _words(F.col("line"))).withColumn("grams", _grams(F.col("words"))))
+             .withColumn("words", _words(F.col("line"))).filter(_has_term(F.col("words"))).withColumn("grams", _grams(F.col("words"))))
     scored = (model.transform(lines.select("doc_id", "paragraph", "words", "grams"))
               .filter(F.col("prediction") != CLASSES.index(ORDINARY))
               .select("doc_id", "paragraph", "words", vector_to_array("probability").alias("chances")))
