@@ -283,9 +283,14 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
     links = spark.createDataFrame([], "a long, b long")
     entries = entries.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS):
-        # The same few sets become pivots of many lists, so pairs repeat and are compared once.
+        # Shingles that few documents hold come first, so the set that reaches the list's shingle
+        # first has the least of its own: it is the text that the others are copies of, or closest
+        # to it. Later rounds take any set. The same few sets become pivots of many lists, so
+        # pairs repeat and are compared once.
+        choice = F.xxhash64(F.lit(turn), "node")
         pivot = stage(entries.groupBy("list").agg(F.min_by(
-            F.struct("node", "n", "pos", "component"), F.xxhash64(F.lit(turn), "node")).alias("pivot")), "pivots")
+            F.struct("node", "n", "pos", "component"),
+            F.struct("pos", choice) if turn == 0 else choice).alias("pivot")), "pivots")
         pairs = (entries.select("list", F.struct("node", "n", "pos", "component").alias("entry")).join(pivot, "list")
                  .filter("entry.component <> pivot.component").filter(_possible("entry", "pivot"))
                  .select(*_pair("entry", "pivot")).distinct())
