@@ -29,7 +29,6 @@ from vatstream.session import read_table
 SHINGLE = 5
 FREQUENT = 32  # documents; shingles in more come last in the order
 PIVOT_ROUNDS = 3
-PIVOTS = 8  # kept per set to bound overlaps
 FLUSH = 4_000_000  # shingles that a task holds before it passes them on
 BUCKET_ENTRIES = 4_000_000
 
@@ -279,7 +278,7 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
     frequent = membership_bitmap(stage(frequent_shingles(docs, bits), "frequent-shingles"), F.col("shingle"))
     entries = stage(index_lists(docs, frequent, bits), "index-lists")
     sets = stage(_sets_of(docs, entries.select("node")), "shingle-sets")
-    done = None
+    done = typical = None
     links = spark.createDataFrame([], "a long, b long")
     entries = entries.withColumn("component", F.col("node"))
     for turn in range(PIVOT_ROUNDS):
@@ -291,6 +290,7 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
         pivot = stage(entries.groupBy("list").agg(F.min_by(
             F.struct("node", "n", "pos", "component"),
             F.struct("pos", choice) if turn == 0 else choice).alias("pivot")), "pivots")
+        typical = typical or pivot
         pairs = (entries.select("list", F.struct("node", "n", "pos", "component").alias("entry")).join(pivot, "list")
                  .filter("entry.component <> pivot.component").filter(_possible("entry", "pivot"))
                  .select(*_pair("entry", "pivot")).distinct())
@@ -299,39 +299,33 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
         done = found if done is None else done.union(found)
         links = links.union(found.filter("linked").select("a", "b"))
         entries = _open_entries(entries, links)
-    return links.union(_remaining_links(entries, done, sets))
+    return links.union(_remaining_links(entries, typical, done, sets))
 
 
-def _remaining_links(entries: DataFrame, done: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components that share a list, from all pairs that no bound rules out."""
-    one = entries.select("list", F.struct("node", "n", "pos", "component").alias("x"))
+def _remaining_links(entries: DataFrame, pivot: DataFrame, done: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components that share a list, from all pairs that no bound rules out.
+
+    `pivot` has the set that all of a list were compared with. Where the list's shingle is the
+    first that two sets share, they share at most what both share with the pivot, and of the rest
+    only what follows that shingle. Other lists hold the pairs for which it isn't the first.
+    """
+    known = done.select("a", "b", "overlap")
+    node = F.struct(*_pair("entry", "pivot"))
+    common = F.when(F.col("entry.node") == F.col("pivot.node"), F.col("entry.n")).otherwise(F.col("overlap"))
+    one = (entries.select("list", F.struct("node", "n", "pos", "component").alias("entry")).join(pivot, "list")
+           .select("list", "entry", "pivot", node.alias("pair")).select("list", "entry", "pivot", "pair.*")
+           .join(known, ["a", "b"], "left")
+           # What the set shares with the pivot before the list's shingle is among the pivot's first, too.
+           .select("list", F.struct("entry.*", common.alias("common"), (
+               F.col("entry.n") - F.col("entry.pos") - common + F.least("entry.pos", "pivot.pos")).alias("other")).alias("x")))
+    one = stage(one, "pivot-bounds")
+    most = F.least("x.common", "y.common") + F.least("x.other", "y.other")
+    # least() skips nulls, so a pair is only bounded if both sets were compared with the pivot.
+    bounded = F.col("x.common").isNotNull() & F.col("y.common").isNotNull()
     pairs = (one.join(one.withColumnRenamed("x", "y"), "list").filter("x.component < y.component")
-             .filter(_possible("x", "y"))
-             .select(*_pair("x", "y"), (F.col("x.n") + F.col("y.n")).alias("total"),
-                     F.when(F.col("x.node") < F.col("y.node"), F.col("x.n")).otherwise(F.col("y.n")).alias("size_a"))
-             .distinct().join(done, ["a", "b"], "left_anti"))
-    # Both compared with one pivot: they share at most what both share with it and what neither does.
-    size_b = F.col("total") - F.col("size_a")
-    most = lambda p, q: (F.least(p.overlap, q.overlap)
-                         + F.least(F.col("size_a") - p.overlap, size_b - q.overlap))
-    ruled_out = F.exists("p", lambda p: F.exists("q", lambda q: (p.pivot == q.pivot)
-                                                 & (7 * most(p, q) < 3 * F.col("total"))))
-    near = stage(_nearest_pivots(done), "nearest-pivots")
-    open_pairs = (pairs.join(near.select(F.col("node").alias("a"), F.col("near").alias("p")), "a", "left")
-                  .join(near.select(F.col("node").alias("b"), F.col("near").alias("q")), "b", "left")
-                  .filter(~F.coalesce(ruled_out, F.lit(False))).select("a", "b"))
-    return stage(_compare(stage(open_pairs, "open-pairs"), sets), "open-overlaps").filter("linked").select("a", "b")
-
-
-def _nearest_pivots(done: DataFrame) -> DataFrame:
-    """Per set the PIVOTS busiest pivots it was compared with, and the overlaps."""
-    both = done.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "overlap").union(
-        done.select("b", "a", "overlap"))
-    busy = both.groupBy("pivot").agg(F.count("*").alias("n")).filter("n > 2")
-    ranked = both.join(busy, "pivot").select("node", "pivot", F.struct("n", "pivot", "overlap").alias("seen"))
-    # A set meets a pivot for each of its prefix shingles and rounds at most.
-    return ranked.groupBy("node").agg(
-        F.slice(F.sort_array(F.collect_list("seen"), asc=False), 1, PIVOTS).alias("near"))
+             .filter(_possible("x", "y") & (~bounded | (7 * most >= 3 * (F.col("x.n") + F.col("y.n")))))
+             .select(*_pair("x", "y")).distinct().join(known, ["a", "b"], "left_anti"))
+    return stage(_compare(stage(pairs, "open-pairs"), sets), "open-overlaps").filter("linked").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
