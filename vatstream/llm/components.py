@@ -23,6 +23,13 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return linked.filter("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one centre, and every centre is its own."""
+    centres = edges.selectExpr("inline(array(struct(a as node, b as centre), struct(b as node, b as centre)))")
+    return centres.groupBy("node").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).filter(
+        "low < high").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge: (node, component), the smallest node's id.
 
@@ -31,13 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of nodes. Each round is stored, and a node with very many neighbours is only
     ever joined, never gathered in one task. An empty table has no components.
     """
-    state = None
     edges = stage(edges.select("a", "b").filter("a <> b"), "component-edges")
     while True:
         edges = stage(_star(stage(_star(edges, larger=True), "component-edges"), larger=False), "component-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _all_stars(edges):
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b")).distinct()
