@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from vatstream.operators import metrics
+from vatstream.plans import streaming
 from vatstream.plans.scoring import process_network, spectrum_model
 from vatstream.schemas import POSITION_COLUMNS
 from vatstream.session import new_work_dir, read_table
 from vatstream.sources.topics import dedupe_positions, topic_stream
 from vatstream.streaming import jobs
-from vatstream.streaming.sinks import Counters, IdempotentAppend
+from vatstream.streaming.sinks import IdempotentAppend
 
 
 def _dirs(spark, purpose):
@@ -97,7 +98,7 @@ def test_live_prediction_mean_equals_batch(spark, odd, process_batch):
     stream = jobs.drop_redeliveries(topic_stream(spark, path=landing, max_per_trigger=1))
     scored = jobs.score_process_records(stream, net)
     keys = ["time", "Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_process_prediction_mean(scored), keys, out, ckpt, jobs.DRAIN)
+    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, out, ckpt, jobs.DRAIN)
     jobs.run_to_end(q)
     live = sink.current_rows(spark)
     expected = metrics.prediction_mean(batch.select("Time_stream", "Cust", "Project_ID", "prediction"))
@@ -139,16 +140,34 @@ def test_spectrum_stream_equals_batch(spark, odd):
         batch.where(~F.col("is_object")), quarantine_cols)
 
 
-def test_counters_reject_unknown_names():
-    c = Counters(["messages", "malformed"])
-    c.add("messages", 3)
-    with pytest.raises(KeyError):
-        c.add("scored")
-    with pytest.raises(ValueError):
-        c.add("messages", -1)
-    assert c.as_dict() == {"messages": 3, "malformed": 0}
-
-
 def test_sink_with_nothing_committed(spark):
     sink = IdempotentAppend(new_work_dir(spark, "test-empty"), counters={"rows_seen": F.count(F.lit(1))})
     assert sink.totals(spark).first().rows_seen == 0
+
+
+def test_sink_of_empty_batches_reads_as_empty(spark, odd):
+    sink = IdempotentAppend(new_work_dir(spark, "test-empty-batches"))
+    none = read_table(spark, odd, "process_results").where("false")
+    sink(none, 0)
+    assert sink.read(spark).schema == none.schema and sink.read(spark).isEmpty()
+
+
+def test_new_sink_knows_earlier_batches(spark, odd):
+    path, df = new_work_dir(spark, "test-reopened"), read_table(spark, odd, "process_results").limit(2)
+    for batch in (0, 1, 3):
+        IdempotentAppend(path)(df, batch)
+    reopened = IdempotentAppend(path)
+    assert [reopened.committed(spark, batch) for batch in range(5)] == [True, True, False, True, False]
+
+
+def test_live_panels_equal_batch(spark, sf0001):
+    scored = dedupe_positions(jobs.score_process_records(read_table(spark, sf0001, "process_messages"),
+                                                         process_network(spark, sf0001)))
+    assert _rows(streaming.live_process_prediction_count(spark, sf0001), ["Cust", "Project_ID", "Predict"]) == _rows(
+        metrics.prediction_count(scored), ["Cust", "Project_ID", "Predict"])
+    spectra = jobs.score_spectrum_records(dedupe_positions(read_table(spark, sf0001, "spectrum_messages")),
+                                          spectrum_model(spark, sf0001))
+    keys = ["time", "Cust", "Project_ID"]
+    live, batch = streaming.live_spectrum_prediction_mean(spark, sf0001), metrics.prediction_mean(spectra)
+    assert _rows(live.withColumn("Predict", F.round("Predict", 9)), [*keys, "Predict"]) == _rows(
+        batch.withColumn("Predict", F.round("Predict", 9)), [*keys, "Predict"])

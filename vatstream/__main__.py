@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from vatstream.plans import dashboard, history, messages, scoring, training
+from vatstream.plans import batches, dashboard, history, messages, scoring, training, upkeep
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (dashboard, messages, history, scoring, training):
+    for module in (batches, dashboard, messages, history, scoring, training, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

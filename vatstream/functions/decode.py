@@ -165,15 +165,20 @@ def _as_double(x):
     return None
 
 
+def _json_object(raw: bytes | None) -> dict | None:
+    if raw is None:
+        return None
+    try:
+        obj = json.loads(bytes(raw).decode("utf-8"))
+    except (UnicodeDecodeError, ValueError, RecursionError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
 def decode_spectrum_value(raw: bytes | None, keys: list[str]) -> dict | None:
     """Decode one Raman message into the fields of `SPECTRUM_STRUCT` (channels in `keys` order)."""
-    obj = None
-    if raw is not None:
-        try:
-            obj = json.loads(bytes(raw).decode("utf-8"))
-        except (UnicodeDecodeError, ValueError, RecursionError):
-            obj = None
-    if not isinstance(obj, dict):
+    obj = _json_object(raw)
+    if obj is None:
         return {"is_object": False, "time_text": None, "Cust": None, "Project_ID": None,
                 "BatchID": None, "Scan": None, "channels": None, "channels_present": None}
     t = obj.get("Time stream")
@@ -216,6 +221,14 @@ def spectrum_decoder(keys: list[str] | None = None):
     return decode
 
 
+@F.pandas_udf(T.IntegerType())
+def count_channels(values: pd.Series) -> pd.Series:
+    """How many of the 2,200 channel keys a Raman message has; null if it isn't a JSON object."""
+    keys = set(CHANNEL_KEYS)
+    objects = map(_json_object, values)
+    return pd.Series([None if o is None else len(keys & o.keys()) for o in objects], dtype="Int32")
+
+
 def local_time(text: Column) -> Column:
     """Strictly parse yyyy-MM-dd HH:mm:ss local text into timestamp_ntz; otherwise null."""
     strict = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")

@@ -20,7 +20,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,37 +60,6 @@ def savgol_matrix(n: int, window: int = 17, order: int = 3, deriv: int = 2, delt
     return np.frombuffer(raw, dtype=np.float64).reshape(n, n)
 
 
-def linear_map(inputs: list[Column], matrix: np.ndarray, tol: float = 0.0) -> list[Column]:
-    """Column expressions out_i = sum_j matrix[i, j] * inputs[j], skipping zero weights.
-
-    The result stays a plain arithmetic expression per output, evaluated in the
-    JVM with generated code, with no Python worker in the path.
-    """
-    outputs = []
-    for row in matrix:
-        terms = [F.lit(float(w)) * inputs[j] for j, w in enumerate(row) if abs(w) > tol]
-        expr = terms[0]
-        for t in terms[1:]:
-            expr = expr + t
-        outputs.append(expr)
-    return outputs
-
-
-def savgol_columns(inputs: list[Column], window: int = 17, order: int = 3, deriv: int = 2) -> list[Column]:
-    """Savitzky-Golay filter of a spectrum given as one column per position."""
-    return linear_map(inputs, savgol_matrix(len(inputs), window, order, deriv))
-
-
-def savgol_array(values: Column, n: int, window: int = 17, order: int = 3, deriv: int = 2) -> Column:
-    """Savitzky-Golay filter of an array column of known length n, as an array.
-
-    Built from plain arithmetic; fine for short arrays. For long ones (hundreds of
-    positions) the generated code outgrows the JVM's method limits, and
-    `savgol_udf` is the fast path.
-    """
-    return F.array(*savgol_columns([values[i] for i in range(n)], window, order, deriv))
-
-
 def to_matrix(batch) -> np.ndarray:
     """An Arrow-delivered batch (DataFrame of columns, or Series of arrays) as float64 rows."""
     if isinstance(batch, pd.DataFrame):

@@ -68,16 +68,18 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys])
     text = message_text("value")
     parsed = the_object(parse_objects(text, schema))
-    staged = records.select(text.alias("_t"), parsed.alias("_p")).where(
+    staged = records.select(*POSITION_COLUMNS, parsed.alias("_p")).where(
         F.col("_p").isNotNull()
     )
     typed = staged.select(
+        *POSITION_COLUMNS,
         *[F.col("_p")[k].alias(f"v{i}") for i, k in enumerate(keys)],
         *[F.schema_of_variant(F.col("_p")[k]).alias(f"t{i}") for i, k in enumerate(keys)],
     )
     codes = typed.select(
+        *POSITION_COLUMNS,
         F.array(*[_field_code(F.col(f"v{i}"), F.col(f"t{i}"), k) for i, k in enumerate(keys)]).alias("_codes")
-    )
+    ).distinct()  # redelivered copies have the same position and codes
     counted = codes.select(F.posexplode("_codes").alias("_i", "_code")).groupBy("_i", "_code").count()
     names = F.array(*[F.lit(k) for k in keys])
     per_field = counted.groupBy("_i").agg(

@@ -154,6 +154,12 @@ def latest_batch_reading(spark: SparkSession, base: str) -> DataFrame:
     return metrics.latest_batch_reading(cols)
 
 
+def spectrum_prediction_window_mean(spark: SparkSession, base: str, minutes: int = 5) -> DataFrame:
+    """Mean stored spectrum prediction per 5-minute UTC bucket, customer and project."""
+    cols = _spectrum(spark, base).select("Time_stream", "Cust", "Project_ID", "prediction")
+    return metrics.bucketed_prediction_mean(cols, minutes)
+
+
 PANELS = {
     "spectrum_prediction_mean": spectrum_prediction_mean,
     "spectrum_batch_rows": spectrum_batch_rows,
@@ -163,9 +169,9 @@ PANELS = {
     "last_temperature": last_temperature,
     "process_prediction_count": process_prediction_count,
     "spectrum_prediction_count": spectrum_prediction_count,
-    "newest_process_values": newest_process_values,
+    "newest_process_values": newest_process_values_top_k,
     "newest_values_column_totals": newest_values_column_totals,
-    "spectrum_prediction_series": spectrum_prediction_series,
+    "spectrum_prediction_series": spectrum_prediction_window_mean,
 }
 
 
@@ -176,8 +182,8 @@ def dashboard_refresh_job(spark: SparkSession, base: str, out: str | None = None
     still using them; nothing is overwritten.
 
     Returns one row per panel with its path and the number of rows it holds. Panels
-    read only the columns they need, so each refresh is a set of pruned scans and
-    small aggregations; a scheduler calls this once per refresh interval.
+    read only the columns they need. A refresh stores aggregates and the newest values, never
+    a copy of a whole table; the full listings are queries of their own.
     """
     import uuid
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vatstream.functions import decode
-from vatstream.functions.features import slice_band as slice_array
 from vatstream.operators import quality
 from vatstream.schemas import (
     BAND_HIGH,
@@ -45,12 +44,9 @@ def decoded_process(records: DataFrame, keep: list[str] | None = None, flag: str
     return topics.dedupe_positions(decode.decode_process(records, keep=keep, flag=flag, columns=columns))
 
 
-def decoded_spectra(records: DataFrame, keys: list[str] | None = None, flag: str | None = None,
-                    present: str | None = None) -> DataFrame:
-    """Decoded spectra, one row per topic position (copies removed before decoding)."""
-    return decode.decode_spectrum(
-        topics.dedupe_positions(records), keep=POSITION_COLUMNS, keys=keys, flag=flag, present=present
-    )
+def decoded_spectra(records: DataFrame, keys: list[str] | None = None, flag: str | None = None) -> DataFrame:
+    """Decoded spectra, one row per topic position; only the decoded columns are shuffled."""
+    return topics.dedupe_positions(decode.decode_spectrum(records, keep=POSITION_COLUMNS, keys=keys, flag=flag))
 
 
 def dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -85,12 +81,6 @@ def slice_band(spark: SparkSession, base: str) -> DataFrame:
     return d.select(*POSITION_COLUMNS, F.col("channels").alias("band"))
 
 
-def slice_band_full(spark: SparkSession, base: str) -> DataFrame:
-    """The same band taken by slicing the full zero-filled 2,200-value array."""
-    d = zero_fill_spectra(spark, base)
-    return d.select(*POSITION_COLUMNS, slice_array(F.col("channels"), channel_index(BAND_HIGH), N_BAND).alias("band"))
-
-
 def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages of both topics whose value is not a readable JSON object, with raw text."""
     frames = []
@@ -148,13 +138,11 @@ def batch_scan_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def field_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per JSON key of the process topic: absent, null, NaN and mistyped counts."""
-    records = topics.dedupe_positions(_process_records(spark, base).select(*POSITION_COLUMNS, "value"))
-    return quality.field_profile(records)
+    return quality.field_profile(_process_records(spark, base))
 
 
 def short_spectra(spark: SparkSession, base: str) -> DataFrame:
     """Raman messages that lack some of the 2,200 channel keys, with how many are present."""
-    d = decoded_spectra(_spectrum_records(spark, base), flag="is_object", present="channels_present")
-    return d.where(F.col("is_object") & (F.col("channels_present") < N_CHANNELS)).select(
-        *POSITION_COLUMNS, F.col("channels_present").cast("int")
-    )
+    counted = _spectrum_records(spark, base).select(*POSITION_COLUMNS,
+                                                    decode.count_channels("value").alias("channels_present"))
+    return topics.dedupe_positions(counted).where(F.col("channels_present") < N_CHANNELS)

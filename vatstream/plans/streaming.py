@@ -109,7 +109,7 @@ def live_process_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = jobs.drop_redeliveries(jobs.score_process_records(_stream(spark, d["landing"]),
                                                                process_network(spark, sf_dir)))
     keys = ["time", "Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_process_prediction_mean(scored), keys, d["out"], d["checkpoint"],
+    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, d["out"], d["checkpoint"],
                                      jobs.Trigger())
     jobs.run_until_caught_up(q)
     return sink.current_rows(spark).select(*keys, "Predict")
@@ -139,6 +139,28 @@ def live_spectrum_prediction_count(spark: SparkSession, sf_dir: str) -> DataFram
     return sink.current_rows(spark).select(*keys, "Predict")
 
 
+def live_spectrum_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    d = _dirs(spark, "live-spectrum-mean")
+    stage(read_table(spark, sf_dir, "spectrum_messages"), d["landing"])
+    scored = jobs.drop_redeliveries(jobs.score_spectrum_records(_stream(spark, d["landing"]),
+                                                                spectrum_model(spark, sf_dir)))
+    keys = ["time", "Cust", "Project_ID"]
+    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, d["out"], d["checkpoint"], jobs.Trigger())
+    jobs.run_until_caught_up(q)
+    return sink.current_rows(spark).select(*keys, "Predict")
+
+
+def live_process_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    d = _dirs(spark, "live-process-count")
+    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
+    scored = jobs.drop_redeliveries(jobs.score_process_records(_stream(spark, d["landing"]),
+                                                               process_network(spark, sf_dir)))
+    keys = ["Cust", "Project_ID"]
+    q, sink = jobs.start_live_metric(jobs.live_prediction_count(scored), keys, d["out"], d["checkpoint"], jobs.Trigger())
+    jobs.run_until_caught_up(q)
+    return sink.current_rows(spark).select(*keys, "Predict")
+
+
 def streaming_message_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     d = _dirs(spark, "stream-dedup")
     first, rest = halves(read_table(spark, sf_dir, "process_messages"))

@@ -132,20 +132,6 @@ def process_json_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def spectrum_json_schema(channels: list[str] | None = None) -> T.StructType:
-    """Schema of a Raman message; `channels` narrows it to the keys a job needs."""
-    keys = CHANNEL_KEYS if channels is None else channels
-    fields = [
-        T.StructField("Time stream", T.TimestampNTZType()),
-        T.StructField("Cust", T.StringType()),
-        T.StructField("Project_ID", T.StringType()),
-        T.StructField("BatchID", T.LongType()),
-        T.StructField("Scan", T.LongType()),
-    ]
-    fields += [T.StructField(k, T.DoubleType()) for k in keys]
-    return T.StructType(fields)
-
-
 def process_result_schema() -> T.StructType:
     """The stored, scored process table: 40 reading columns plus a float prediction."""
     fields = []

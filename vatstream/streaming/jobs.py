@@ -211,7 +211,7 @@ def start_live_metric(aggregated: DataFrame, keys: list[str], out: str, checkpoi
     return trigger.apply(writer).start(), sink
 
 
-def live_process_prediction_mean(scored_stream: DataFrame) -> DataFrame:
+def live_prediction_mean(scored_stream: DataFrame) -> DataFrame:
     """Streaming mean prediction per UTC instant, customer and project."""
     return (
         scored_stream.withColumn("time", local_to_utc("Time_stream"))
@@ -259,7 +259,3 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
-
-
-def drained_table(spark: SparkSession, sink: IdempotentAppend, columns: list[str]) -> DataFrame:
-    return sink.read(spark).select(*columns)

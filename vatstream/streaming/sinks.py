@@ -21,6 +21,7 @@ also holds the query checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,6 +34,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("counters", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("columns", T.StringType()),  # the batch's schema as JSON
 ])
 
 
@@ -43,23 +45,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-class Counters:
-    """Named additive counters. Every name is declared up front; an unknown name is an error."""
-
-    def __init__(self, names: list[str]):
-        self._values = {n: 0 for n in names}
-
-    def add(self, name: str, amount: int = 1) -> None:
-        if name not in self._values:
-            raise KeyError(f"unknown counter {name!r}; declared: {sorted(self._values)}")
-        if amount < 0:
-            raise ValueError("counters only add")
-        self._values[name] += int(amount)
-
-    def as_dict(self) -> dict[str, int]:
-        return dict(self._values)
-
-
 class IdempotentAppend:
     """A `foreachBatch` writer that stores each micro-batch exactly once.
 
@@ -74,20 +59,18 @@ class IdempotentAppend:
         self.ledger = f"{self.path}/_ledger"
         self.counters = counters or {}
         self.partition_column = partition_column
-        self._committed: set[int] | None = None
+        self._newest: int | None = None
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the ledger records this batch id.
 
-        The ledger is read once per sink object (that is, once per query start) and
-        then kept in step by this writer, which is the only one appending to it.
+        Batch ids grow, so only one up to the newest recorded id needs a look into the ledger.
+        This writer is the only one that appends to it.
         """
-        if self._committed is None:
-            self._committed = set()
-            if _path_exists(spark, self.ledger):
-                ids = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger).select("batch_id").distinct()
-                self._committed = {r.batch_id for r in ids.collect()}
-        return batch_id in self._committed
+        if self._newest is None:
+            newest = self._ledger(spark).agg(F.max("batch_id")).first()[0]
+            self._newest = -1 if newest is None else newest
+        return batch_id <= self._newest and not self._ledger(spark).where(F.col("batch_id") == batch_id).isEmpty()
 
     def _write_attempt(self, df: DataFrame, target: str, batch_id: int, attempt: str) -> None:
         df.withColumns({
@@ -95,21 +78,20 @@ class IdempotentAppend:
             "attempt": F.lit(attempt),
         }).write.mode("append").partitionBy(self.partition_column, "attempt").parquet(target)
 
-    def _record(self, spark: SparkSession, batch_id: int, attempt: str, rows: int, counts: dict) -> None:
-        row = [(int(batch_id), attempt, int(rows), dt.datetime.now(dt.timezone.utc), counts)]
+    def _record(self, batch: DataFrame, batch_id: int, attempt: str, rows: int, counts: dict) -> None:
+        spark = batch.sparkSession
+        row = [(int(batch_id), attempt, int(rows), dt.datetime.now(dt.timezone.utc), counts, batch.schema.json())]
         spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger)
-        if self._committed is not None:
-            self._committed.add(int(batch_id))
+        self._newest = max(int(batch_id), -1 if self._newest is None else self._newest)
 
     def write_batch(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
         """Write one delivery under `attempt`, then record it in the ledger."""
-        spark = batch.sparkSession
         obs = Observation(f"batch_{batch_id}_{attempt}")
         exprs = [F.count(F.lit(1)).alias("_rows")] + [e.alias(n) for n, e in self.counters.items()]
         self._write_attempt(batch.observe(obs, *exprs), self.table, batch_id, attempt)
         metrics = obs.get
         counts = {n: int(metrics.get(n) or 0) for n in self.counters}
-        self._record(spark, batch_id, attempt, int(metrics.get("_rows") or 0), counts)
+        self._record(batch, batch_id, attempt, int(metrics.get("_rows") or 0), counts)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch.sparkSession, batch_id):
@@ -147,8 +129,10 @@ class IdempotentAppend:
         return df.join(self._committed_attempts(spark), [self.partition_column, "attempt"], "left_semi")
 
     def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
-        """The stored table: every committed batch's rows."""
-        df = self._read_committed(spark, self.table).drop("attempt")
+        """The stored table: every committed batch's rows, none if all batches were empty."""
+        columns = self._ledger(spark).select(F.max_by("columns", "committed_at")).first()[0]
+        schema = T.StructType.fromJson(json.loads(columns)) if columns else None
+        df = self._read_committed(spark, self.table, schema).drop("attempt")
         return df if keep_batch_id else df.drop(self.partition_column)
 
     def totals(self, spark: SparkSession) -> DataFrame:
