@@ -261,6 +261,16 @@ def test_licence_notices_are_found_and_prose_is_not(spark, docs):
     assert licences.find_licences(docs, model).count() == 0
 
 
+def test_short_licence_notices_are_found(spark, docs):
+    """The documents are made up; some of those learned from have the notices, too."""
+    short = {"All rights reserved.": "unknown", "CC BY-SA 4.0": "cc", "MPL 2.0": "mpl", "Available under LGPL 2.1": "gpl",
+             "This file is under GPLv3.": "gpl"}
+    table = spark.createDataFrame([(i, f"ab cd ef\n{text}") for i, text in enumerate(short)], "doc_id long, text string")
+    model = licences.fit_licences(docs.select("doc_id", "text").union(table))
+    got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(table, model).collect()}
+    assert got == {(i, 1): family for i, family in enumerate(short.values())}
+
+
 def test_held_out_fold_follows_the_checksum(spark):
     ids = spark.range(50).select("id", language.held_out(F.col("id"), 4, 2).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 4 == 2) for r in ids)

@@ -1,15 +1,13 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Every paragraph (line) of a text becomes sparse counts of its words and word pairs. A logistic
+Every paragraph (line) of a text becomes a sparse vector of its words and word pairs. A logistic
 regression gives each licence family a probability, beside one class for ordinary text. What
 is neither ordinary nor surely of a family is an unknown licence. A family is only reported if
-the paragraph also shares enough words with one of that family's notices. As every notice has
-a longer word or a short name of its own, paragraphs without any of these are not classified.
+the paragraph also shares enough words with one of that family's notices.
 """
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -22,30 +20,42 @@ from pyspark.sql import functions as F
 from vatstream.llm.staging import stage
 from vatstream.session import read_table
 
-# The usual wording of short licence notices, by family.
+# The usual wording of short licence notices, by family; `gpl` has all GNU licences.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
-               " compliance with the License."],
+               " compliance with the License.", "Apache License 2.0", "Available under Apache 2.0."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
-            "Use of this source code is governed by a BSD-style license."],
+            "Use of this source code is governed by a BSD-style license.", "BSD 3-Clause License",
+            "Released under the BSD license."],
     "cc": ["Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.",
-           "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+           "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+           "CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-            " General Public License as published by the Free Software Foundation."],
+            " General Public License as published by the Free Software Foundation.",
+            "This file is under GPLv3.", "GPLv2", "GPL 3.0", "GNU GPL v3", "Available under LGPL 2.1", "AGPL 3.0"],
     "mit": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+            "MIT License"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL 2.0",
+            "Available under MPL 2.0."],
 }
 # Notices that name no family; they teach what an unknown licence looks like.
 UNKNOWN_NOTICES = ["Licensed under the terms of the vendor agreement.", "This work is licensed under its own terms.",
                    "Released under a custom license.", "See the license for the terms of use.",
-                   "Use is subject to the license terms of the publisher."]
+                   "Use is subject to the license terms of the publisher.", "All rights reserved.",
+                   "Copyright 2020 the authors. All rights reserved."]
+# Sentences with the words of notices that are none.
+ORDINARY_LINES = ["You need a driving licence to hire a car.", "The court gave permission to use the building.",
+                  "The new version of the software is free.", "They were reserved and knew all their rights.",
+                  "The band sued over the copyright of the song.", "The restaurant lost its license last year.",
+                  "1 2 3", "Chapter 3", "Version 2.0", "4.0", "2020", "of the", "This is by the way."]
 ORDINARY, UNKNOWN = "", "unknown"
 CLASSES = [ORDINARY, UNKNOWN, *sorted(NOTICES)]
 FEATURES = 1 << 16
 SAMPLE_ROWS = 5000
+WHOLE_WORDS = 5  # shorter notices are only taught whole
 LEAST_SHARED = 0.6
 LEAST_RELATED = 0.3  # below, a paragraph is no licence notice at all
 
@@ -60,28 +70,41 @@ def _grams(words: Column) -> Column:
     return F.concat(words, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _has_term(words: Column) -> Column:
-    """Whether a paragraph has any of the longer words and short names that notices are made of."""
-    texts = [text for texts in [*NOTICES.values(), UNKNOWN_NOTICES] for text in texts]
-    longer = {w for text in texts for w in re.findall("[a-z0-9]+", text.lower()) if len(w) > 5}
-    return F.arrays_overlap(words, F.array(*map(F.lit, sorted(longer | {"bsd", "gnu", "gpl", "licence"}))))
+def _notices() -> list[tuple[str, int]]:
+    """Every notice and its class."""
+    return [(text, CLASSES.index(name)) for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items()
+            for text in texts]
+
+
+def _shared(words: Column, texts: list[str]) -> Column:
+    """The part of the closest notice's words that a paragraph has."""
+    notices = [F.array_distinct(_words(F.lit(text))) for text in texts]
+    return reduce(F.greatest, [F.size(F.array_intersect(words, n)) / F.size(n) for n in notices])
 
 
 def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -> DataFrame:
-    """Notices, whole and with words left out or ordinary text around them, and ordinary lines."""
-    notices = [(text, CLASSES.index(name)) for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items()
-               for text in texts]
+    """Notices, whole and with words left out, and ordinary lines.
+
+    Lines of the corpus that speak of licences or are close to a notice teach nothing: nobody
+    has said whether they are ordinary.
+    """
+    notices = _notices()
     known = spark.createDataFrame(notices, "text string, label int")
-    lines = (ordinary.select(F.explode(F.split("text", "\\R")).alias("text"))
-             .filter((F.length("text") > 0) & ~_has_term(_words(F.col("text"))))
-             .filter(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(100)) < 50)
-             .limit(sample_rows).withColumn("label", F.lit(CLASSES.index(ORDINARY))))
-    # Copy k of a notice lacks the words whose place and k have the same remainder.
+    sample = stage(ordinary.select(F.explode(F.split("text", "\\R")).alias("text"))
+                   .filter((F.length("text") > 0) & ~F.col("text").rlike("(?i)licen[cs]|copyright|spdx"))
+                   .filter(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(100)) < 50)
+                   .limit(sample_rows).select(_words(F.col("text")).alias("words")), "ordinary-lines")
+    lines = sample.filter(_shared(F.col("words"), [text for text, _ in notices]) < LEAST_SHARED)
+    plain = (spark.createDataFrame([(text,) for text in ORDINARY_LINES for _ in range(24)], "text string")
+             .select(_words(F.col("text")).alias("words")))
+    # Copy k of a notice lacks some words, chosen by a hash of the word, its place and k.
     copies = (known.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(23))))
-              .withColumn("words", F.filter(_words(F.col("text")), lambda w, i: (F.col("k") == 0)
+              .withColumn("all", _words(F.col("text")))
+              .withColumn("words", F.filter("all", lambda w, i: (F.col("k") == 0) | (F.size("all") <= WHOLE_WORDS)
                                             | (F.pmod(F.xxhash64(w, i, "k"), F.lit(9)) != 0)))
               .select("words", "label"))
-    return lines.select(_words(F.col("text")).alias("words"), "label").union(copies)
+    return (lines.union(plain).select("words", F.lit(CLASSES.index(ORDINARY)).alias("label"))
+            .union(copies))
 
 
 def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PipelineModel:
@@ -89,7 +112,7 @@ def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PipelineMod
     rows = _training_rows(docs.sparkSession, docs.select("text"), sample_rows)
     rows = stage(rows.select(_grams(F.col("words")).alias("grams"), F.col("label").cast("double")), "licence-training")
     steps = [HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)]
-    ready = steps[0].transform(rows)
+    ready = steps[0].transform(rows.coalesce(1))  # a bounded sample; more tasks would only add up gradients
     fitted = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(ready)
     return PipelineModel([*steps, fitted])
 
@@ -103,24 +126,21 @@ def find_licences(docs: DataFrame, model: PipelineModel, surely: float = 0.5) ->
     and empty texts give no row; rows that repeat give theirs again. Other columns of `docs` are
     not read.
     """
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\\R")).alias("paragraph", "line"))
-             .withColumn("words", _words(F.col("line"))).filter(_has_term(F.col("words"))).withColumn("grams", _grams(F.col("words"))))
-    scored = (model.transform(lines.select("doc_id", "paragraph", "words", "grams"))
+    # Words are made before the rows are, so that no filter makes them again.
+    lines = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\\R"), _words)).alias("paragraph", "words"))
+    scored = (model.transform(lines.withColumn("grams", _grams(F.col("words"))))
               .filter(F.col("prediction") != CLASSES.index(ORDINARY))
               .select("doc_id", "paragraph", "words", vector_to_array("probability").alias("chances")))
     family = F.element_at(F.array(*map(F.lit, CLASSES)),
                           F.array_position("chances", F.array_max("chances")).cast("int"))
     shared = F.lit(0.0)
     for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items():
-        parts = []
-        for text in texts:
-            notice = F.array_distinct(_words(F.lit(text)))
-            parts.append(F.size(F.array_intersect("words", notice)) / F.size(notice))
-        shared = F.when(F.col("best") == name, reduce(F.greatest, parts)).otherwise(shared)
+        shared = F.when(F.col("best") == name, _shared(F.col("words"), texts)).otherwise(shared)
     found = scored.withColumn("best", family).withColumn("shared", shared)
     sure = (F.array_max("chances") >= surely) & (F.col("shared") >= LEAST_SHARED)
-    return found.filter(F.col("shared") >= LEAST_RELATED).select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
-                        F.array_max("chances").alias("probability"), "shared")
+    return (found.filter(F.col("shared") >= LEAST_RELATED)
+            .select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
+                    F.array_max("chances").alias("probability"), "shared"))
 
 
 def scan_document_licences(spark: SparkSession, base: str) -> DataFrame:
