@@ -271,6 +271,17 @@ def test_short_licence_notices_are_found(spark, docs):
     assert got == {(i, 1): family for i, family in enumerate(short.values())}
 
 
+def test_notices_far_from_every_wording_are_unknown_licences(spark, docs):
+    """The documents are made up."""
+    texts = {"SPDX-License-Identifier: GPL-3.0-or-later": "gpl", "SPDX-License-Identifier: Vendor-1.0": "unknown",
+             "License: see vendor": "unknown"}
+    table = spark.createDataFrame([(i, f"ab cd ef\n{text}") for i, text in enumerate(texts)], "doc_id long, text string")
+    model = licences.fit_licences(docs)
+    got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(table, model).collect()}
+    assert got == {(i, 1): family for i, family in enumerate(texts.values())}
+    assert 0 < model.surely < 1
+
+
 def test_held_out_fold_follows_the_checksum(spark):
     ids = spark.range(50).select("id", language.held_out(F.col("id"), 4, 2).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 4 == 2) for r in ids)

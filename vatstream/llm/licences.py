@@ -2,17 +2,20 @@
 
 Every paragraph (line) of a text becomes a sparse vector of its words and word pairs. A logistic
 regression gives each licence family a probability, beside one class for ordinary text. What
-is neither ordinary nor surely of a family is an unknown licence. A family is only reported if
-the paragraph also shares enough words with one of that family's notices.
+is neither ordinary nor surely of a family is an unknown licence; how sure is enough is set on
+notices that the model hasn't seen. A family is only reported if the paragraph also shares
+enough words with one of that family's notices.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +44,18 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL 2.0",
             "Available under MPL 2.0."],
 }
+SPDX = {"apache": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+        "cc": ["CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0"],
+        "gpl": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-or-later",
+                "AGPL-3.0-only"],
+        "mit": ["MIT"], "mpl": ["MPL-2.0"],
+        "unknown": ["Zlib", "ISC", "EPL-2.0", "Unlicense", "BSL-1.0", "Artistic-2.0", "LicenseRef-Proprietary"]}
 # Notices that name no family; they teach what an unknown licence looks like.
 UNKNOWN_NOTICES = ["Licensed under the terms of the vendor agreement.", "This work is licensed under its own terms.",
                    "Released under a custom license.", "See the license for the terms of use.",
                    "Use is subject to the license terms of the publisher.", "All rights reserved.",
-                   "Copyright 2020 the authors. All rights reserved."]
+                   "Copyright 2020 the authors. All rights reserved.",
+                   "Licensed under the Eclipse Public License, version 2.0."]
 # Sentences with the words of notices that are none.
 ORDINARY_LINES = ["You need a driving licence to hire a car.", "The court gave permission to use the building.",
                   "The new version of the software is free.", "They were reserved and knew all their rights.",
@@ -53,11 +63,13 @@ ORDINARY_LINES = ["You need a driving licence to hire a car.", "The court gave p
                   "1 2 3", "Chapter 3", "Version 2.0", "4.0", "2020", "of the", "This is by the way."]
 ORDINARY, UNKNOWN = "", "unknown"
 CLASSES = [ORDINARY, UNKNOWN, *sorted(NOTICES)]
-FEATURES = 1 << 16
+TEMPLATES = {name: texts + [f"SPDX-License-Identifier: {short}" for short in SPDX[name]]
+             for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items()}
+FEATURES = 1 << 14  # the commonest words and pairs; a notice's have as many rows as it has copies
 SAMPLE_ROWS = 5000
 WHOLE_WORDS = 5  # shorter notices are only taught whole
 LEAST_SHARED = 0.6
-LEAST_RELATED = 0.3  # below, a paragraph is no licence notice at all
+HELD_OUT = 4  # every fourth wording
 
 
 def _words(paragraph: Column) -> Column:
@@ -70,10 +82,17 @@ def _grams(words: Column) -> Column:
     return F.concat(words, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+@dataclass
+class LicenceModel:
+    """The fitted steps, and the probability from which a family is sure."""
+
+    steps: PipelineModel
+    surely: float
+
+
 def _notices() -> list[tuple[str, int]]:
     """Every notice and its class."""
-    return [(text, CLASSES.index(name)) for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items()
-            for text in texts]
+    return [(text, CLASSES.index(name)) for name, texts in TEMPLATES.items() for text in texts]
 
 
 def _shared(words: Column, texts: list[str]) -> Column:
@@ -83,13 +102,14 @@ def _shared(words: Column, texts: list[str]) -> Column:
 
 
 def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -> DataFrame:
-    """Notices, whole and with words left out, and ordinary lines.
+    """Notices and ordinary lines, whole and with words left out; `wording` numbers the notices.
 
     Lines of the corpus that speak of licences or are close to a notice teach nothing: nobody
     has said whether they are ordinary.
     """
     notices = _notices()
-    known = spark.createDataFrame(notices, "text string, label int")
+    known = spark.createDataFrame([(*notice, i) for i, notice in enumerate(notices)],
+                                  "text string, label int, wording int")
     sample = stage(ordinary.select(F.explode(F.split("text", "\\R")).alias("text"))
                    .filter((F.length("text") > 0) & ~F.col("text").rlike("(?i)licen[cs]|copyright|spdx"))
                    .filter(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(100)) < 50)
@@ -102,45 +122,68 @@ def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -
               .withColumn("all", _words(F.col("text")))
               .withColumn("words", F.filter("all", lambda w, i: (F.col("k") == 0) | (F.size("all") <= WHOLE_WORDS)
                                             | (F.pmod(F.xxhash64(w, i, "k"), F.lit(9)) != 0)))
-              .select("words", "label"))
-    return (lines.union(plain).select("words", F.lit(CLASSES.index(ORDINARY)).alias("label"))
-            .union(copies))
+              .select("words", "label", "wording"))
+    # Most words of new text were never seen, so ordinary lines are also taught by a part of theirs.
+    part = lines.select(F.filter("words", lambda w, i: F.pmod(F.xxhash64(w, i), F.lit(3)) == 0).alias("words"))
+    return (lines.union(part).union(plain)
+            .select("words", F.lit(CLASSES.index(ORDINARY)).alias("label"), F.lit(-1).alias("wording")).union(copies))
 
 
-def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> PipelineModel:
-    """Train on the known notices and up to `sample_rows` ordinary lines of the corpus."""
-    rows = _training_rows(docs.sparkSession, docs.select("text"), sample_rows)
-    rows = stage(rows.select(_grams(F.col("words")).alias("grams"), F.col("label").cast("double")), "licence-training")
-    steps = [HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)]
-    ready = steps[0].transform(rows.coalesce(1))  # a bounded sample; more tasks would only add up gradients
-    fitted = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(ready)
-    return PipelineModel([*steps, fitted])
+def _sure_from(chances: np.ndarray, right: np.ndarray) -> float:
+    """The probability that best parts right families from wrong ones; the higher one if several do."""
+    order = np.argsort(chances, kind="stable")
+    chances, right = np.append(0.0, chances[order]), right[order]
+    # Mistakes if the first i are called unknown: right ones among them, wrong ones after them.
+    wrong = np.append(0, np.cumsum(right)) + np.append(np.cumsum(~right[::-1])[::-1], 0)
+    i = len(wrong) - 1 - int(wrong[::-1].argmin())
+    return float((chances[i] + np.append(chances, 1.0)[i + 1]) / 2)
 
 
-def find_licences(docs: DataFrame, model: PipelineModel, surely: float = 0.5) -> DataFrame:
+def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LicenceModel:
+    """Train on the known notices and up to `sample_rows` ordinary lines of the corpus.
+
+    A first model lacks every fourth wording. What it makes of these tells from which
+    probability on a family can be believed; the model returned knows all wordings.
+    """
+    rows = _training_rows(docs.sparkSession, docs.select("text"), sample_rows)
+    rows = stage(rows.select(_grams(F.col("words")).alias("grams"), F.col("label").cast("double"), "wording"),
+                 "licence-training")
+    rows = rows.coalesce(1)  # a bounded sample; more tasks would only add up gradients
+    counts = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=FEATURES, binary=True).fit(rows)
+    ready = counts.transform(rows)
+    regression = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial")
+    unseen = (F.col("wording") >= 0) & (F.col("wording") % HELD_OUT == HELD_OUT - 1)
+    judged = (regression.fit(ready.filter(~unseen)).transform(ready.filter(unseen))
+              .filter(F.col("prediction") > CLASSES.index(UNKNOWN))
+              .select(F.array_max(vector_to_array("probability")).alias("chance"),
+                      (F.col("prediction") == F.col("label")).alias("right")).toPandas())
+    surely = _sure_from(judged["chance"].to_numpy(float), judged["right"].to_numpy(bool))
+    return LicenceModel(PipelineModel([counts, regression.fit(ready)]), surely)
+
+
+def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every paragraph of every text that is a licence notice.
 
     Returns doc_id, paragraph (0-based line), family, probability and shared (the part of the
-    closest notice's words that the paragraph has). The family is `unknown` where no family has
-    a probability of `surely` or its notices don't confirm it. Documents without notices, null
+    closest notice's words that the paragraph has). The family is `unknown` where the model isn't
+    sure of one or its notices don't confirm it. Documents without notices, null
     and empty texts give no row; rows that repeat give theirs again. Other columns of `docs` are
     not read.
     """
     # Words are made before the rows are, so that no filter makes them again.
     lines = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\\R"), _words)).alias("paragraph", "words"))
-    scored = (model.transform(lines.withColumn("grams", _grams(F.col("words"))))
+    scored = (model.steps.transform(lines.withColumn("grams", _grams(F.col("words"))))
               .filter(F.col("prediction") != CLASSES.index(ORDINARY))
               .select("doc_id", "paragraph", "words", vector_to_array("probability").alias("chances")))
     family = F.element_at(F.array(*map(F.lit, CLASSES)),
                           F.array_position("chances", F.array_max("chances")).cast("int"))
     shared = F.lit(0.0)
-    for name, texts in {**NOTICES, UNKNOWN: UNKNOWN_NOTICES}.items():
+    for name, texts in TEMPLATES.items():
         shared = F.when(F.col("best") == name, _shared(F.col("words"), texts)).otherwise(shared)
     found = scored.withColumn("best", family).withColumn("shared", shared)
-    sure = (F.array_max("chances") >= surely) & (F.col("shared") >= LEAST_SHARED)
-    return (found.filter(F.col("shared") >= LEAST_RELATED)
-            .select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
-                    F.array_max("chances").alias("probability"), "shared"))
+    sure = (F.array_max("chances") >= model.surely) & (F.col("shared") >= LEAST_SHARED)
+    return found.select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
+                        F.array_max("chances").alias("probability"), "shared")
 
 
 def scan_document_licences(spark: SparkSession, base: str) -> DataFrame:
