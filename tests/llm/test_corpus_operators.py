@@ -282,6 +282,16 @@ def test_notices_far_from_every_wording_are_unknown_licences(spark, docs):
     assert 0 < model.surely < 1
 
 
+def test_wrapped_licence_notices_are_judged_as_a_whole(spark, docs):
+    """The texts around the notices are made up."""
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General"
+           " Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n"
+           "(at your option) any later version.")
+    table = spark.createDataFrame([(1, f"ab cd ef\n{gpl}\ngh ij"), (1, "MPL 2.0\nCC BY 4.0")], "doc_id long, text string")
+    got = licences.find_licences(table, licences.fit_licences(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 0, "mpl"), (1, 1, "cc"), (1, 1, "gpl")]
+
+
 def test_held_out_fold_follows_the_checksum(spark):
     ids = spark.range(50).select("id", language.held_out(F.col("id"), 4, 2).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 4 == 2) for r in ids)

@@ -1,10 +1,11 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Every paragraph (line) of a text becomes a sparse vector of its words and word pairs. A logistic
+Every line of a text becomes a sparse vector of its words and word pairs. A logistic
 regression gives each licence family a probability, beside one class for ordinary text. What
 is neither ordinary nor surely of a family is an unknown licence; how sure is enough is set on
-notices that the model hasn't seen. A family is only reported if the paragraph also shares
-enough words with one of that family's notices.
+notices that the model hasn't seen. Neighbouring lines that aren't ordinary are joined where a
+sentence runs on, and the paragraph is judged again as a whole, as notices are often wrapped. A
+family is only reported if the paragraph also shares enough words with one of its notices.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vatstream.llm.staging import stage
 from vatstream.session import read_table
@@ -37,9 +39,15 @@ NOTICES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
             " General Public License as published by the Free Software Foundation.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+            " General Public License as published by the Free Software Foundation, either version 3 of the License,"
+            " or (at your option) any later version.",
+            "You should have received a copy of the GNU General Public License along with this program.",
             "This file is under GPLv3.", "GPLv2", "GPL 3.0", "GNU GPL v3", "Available under LGPL 2.1", "AGPL 3.0"],
     "mit": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+            " associated documentation files (the \"Software\"), to deal in the Software without restriction.",
             "MIT License"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL 2.0",
             "Available under MPL 2.0."],
@@ -68,6 +76,7 @@ TEMPLATES = {name: texts + [f"SPDX-License-Identifier: {short}" for short in SPD
 FEATURES = 1 << 14  # the commonest words and pairs; a notice's have as many rows as it has copies
 SAMPLE_ROWS = 5000
 WHOLE_WORDS = 5  # shorter notices are only taught whole
+PIECE_WORDS = 7  # of wrapped notices
 LEAST_SHARED = 0.6
 HELD_OUT = 4  # every fourth wording
 
@@ -123,10 +132,16 @@ def _training_rows(spark: SparkSession, ordinary: DataFrame, sample_rows: int) -
               .withColumn("words", F.filter("all", lambda w, i: (F.col("k") == 0) | (F.size("all") <= WHOLE_WORDS)
                                             | (F.pmod(F.xxhash64(w, i, "k"), F.lit(9)) != 0)))
               .select("words", "label", "wording"))
+    # A line of a wrapped notice has some of its words, beginning anywhere.
+    at = F.sequence(F.lit(1), F.size("all") - PIECE_WORDS // 2)
+    pieces = (known.withColumn("all", _words(F.col("text"))).filter(F.size("all") > 2 * PIECE_WORDS)
+              .withColumn("at", F.explode(at))
+              .select(F.slice("all", F.col("at"), F.lit(PIECE_WORDS)).alias("words"), "label", "wording"))
     # Most words of new text were never seen, so ordinary lines are also taught by a part of theirs.
     part = lines.select(F.filter("words", lambda w, i: F.pmod(F.xxhash64(w, i), F.lit(3)) == 0).alias("words"))
     return (lines.union(part).union(plain)
-            .select("words", F.lit(CLASSES.index(ORDINARY)).alias("label"), F.lit(-1).alias("wording")).union(copies))
+            .select("words", F.lit(CLASSES.index(ORDINARY)).alias("label"), F.lit(-1).alias("wording"))
+            .union(copies).withColumn("whole", F.lit(True)).union(pieces.withColumn("whole", F.lit(False))))
 
 
 def _sure_from(chances: np.ndarray, right: np.ndarray) -> float:
@@ -146,14 +161,15 @@ def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LicenceMode
     probability on a family can be believed; the model returned knows all wordings.
     """
     rows = _training_rows(docs.sparkSession, docs.select("text"), sample_rows)
-    rows = stage(rows.select(_grams(F.col("words")).alias("grams"), F.col("label").cast("double"), "wording"),
+    rows = stage(rows.select(_grams(F.col("words")).alias("grams"), F.col("label").cast("double"), "wording",
+                             "whole"),
                  "licence-training")
     rows = rows.coalesce(1)  # a bounded sample; more tasks would only add up gradients
     counts = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=FEATURES, binary=True).fit(rows)
     ready = counts.transform(rows)
     regression = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial")
     unseen = (F.col("wording") >= 0) & (F.col("wording") % HELD_OUT == HELD_OUT - 1)
-    judged = (regression.fit(ready.filter(~unseen)).transform(ready.filter(unseen))
+    judged = (regression.fit(ready.filter(~unseen)).transform(ready.filter(unseen & F.col("whole")))
               .filter(F.col("prediction") > CLASSES.index(UNKNOWN))
               .select(F.array_max(vector_to_array("probability")).alias("chance"),
                       (F.col("prediction") == F.col("label")).alias("right")).toPandas())
@@ -161,29 +177,52 @@ def fit_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LicenceMode
     return LicenceModel(PipelineModel([counts, regression.fit(ready)]), surely)
 
 
+def _judged(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
+    """Add the closest family, its probability, the words shared with its notices and the verdict."""
+    licence = F.slice("chances", 2, len(CLASSES) - 1)  # all but ordinary text
+    shared = F.lit(0.0)
+    for name, texts in TEMPLATES.items():
+        shared = F.when(F.col("best") == name, _shared(F.col("words"), texts)).otherwise(shared)
+    sure = (F.col("chance") >= model.surely) & (F.col("shared") >= LEAST_SHARED)
+    return (paragraphs.withColumn("chance", F.array_max(licence))
+            .withColumn("best", F.element_at(F.array(*map(F.lit, CLASSES[1:])),
+                                             F.array_position(licence, F.col("chance")).cast("int")))
+            .withColumn("shared", shared).withColumn("family", F.when(sure, F.col("best")).otherwise(UNKNOWN)))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every paragraph of every text that is a licence notice.
 
-    Returns doc_id, paragraph (0-based line), family, probability and shared (the part of the
-    closest notice's words that the paragraph has). The family is `unknown` where the model isn't
-    sure of one or its notices don't confirm it. Documents without notices, null
+    Returns doc_id, paragraph (the 0-based line it begins at), family, probability and shared (the
+    part of the closest notice's words that the paragraph has). The family is `unknown` where the
+    model isn't sure of one or its notices don't confirm it. Documents without notices, null
     and empty texts give no row; rows that repeat give theirs again. Other columns of `docs` are
     not read.
     """
     # Words are made before the rows are, so that no filter makes them again.
-    lines = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\\R"), _words)).alias("paragraph", "words"))
-    scored = (model.steps.transform(lines.withColumn("grams", _grams(F.col("words"))))
-              .filter(F.col("prediction") != CLASSES.index(ORDINARY))
-              .select("doc_id", "paragraph", "words", vector_to_array("probability").alias("chances")))
-    family = F.element_at(F.array(*map(F.lit, CLASSES)),
-                          F.array_position("chances", F.array_max("chances")).cast("int"))
-    shared = F.lit(0.0)
-    for name, texts in TEMPLATES.items():
-        shared = F.when(F.col("best") == name, _shared(F.col("words"), texts)).otherwise(shared)
-    found = scored.withColumn("best", family).withColumn("shared", shared)
-    sure = (F.array_max("chances") >= model.surely) & (F.col("shared") >= LEAST_SHARED)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
-                        F.array_max("chances").alias("probability"), "shared")
+    line = lambda text: F.struct(_words(text).alias("words"), text.rlike("[.!?][\"')\\]]*\\s*$").alias("ends"))
+    lines = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+             .select("doc_id", "row", F.posexplode(F.transform(F.split("text", "\\R"), line)).alias("paragraph", "line"))
+             .select("doc_id", "row", "paragraph", "line.*"))
+    found = (model.steps.transform(lines.withColumn("grams", _grams(F.col("words"))))
+             .filter(F.col("prediction") != CLASSES.index(ORDINARY))
+             .select("doc_id", "row", "paragraph", "words", "ends", vector_to_array("probability").alias("chances")))
+    found = stage(_judged(found, model).drop("chances"), "licence-lines")
+    # A line goes on with the one above unless that ends a sentence or both name families of their own.
+    above = Window.partitionBy("row").orderBy("paragraph")
+    before = F.lag(F.struct("paragraph", "ends", "family")).over(above)
+    named = (F.col("family") != UNKNOWN) & (F.col("before.family") != UNKNOWN)
+    goes_on = ((F.col("before.paragraph") == F.col("paragraph") - 1) & ~F.col("before.ends")
+               & ~(named & (F.col("family") != F.col("before.family"))))
+    joined = (found.withColumn("before", before)
+              .withColumn("begin", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("paragraph")))
+              .withColumn("begin", F.last("begin", ignorenulls=True).over(above))
+              .groupBy("row", "begin").agg(F.first("doc_id").alias("doc_id"),
+                                           F.array_sort(F.collect_list(F.struct("paragraph", "words"))).alias("lines"))
+              .select("doc_id", F.col("begin").alias("paragraph"), F.flatten("lines.words").alias("words")))
+    whole = (model.steps.transform(joined.withColumn("grams", _grams(F.col("words"))))
+             .select("doc_id", "paragraph", "words", vector_to_array("probability").alias("chances")))
+    return _judged(whole, model).select("doc_id", "paragraph", "family", F.col("chance").alias("probability"), "shared")
 
 
 def scan_document_licences(spark: SparkSession, base: str) -> DataFrame:
