@@ -15,8 +15,9 @@ from vatstream.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or letters."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    """Drop documents whose language can't be told: those without text or letters, and
+    those unlike all labelled texts, as encoded data and other languages are."""
+    found = language.identify_languages(docs, language.fit_languages(docs), reject=True)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("record.*")
 
 

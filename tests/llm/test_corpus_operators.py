@@ -229,6 +229,17 @@ def test_languages_are_told_apart(spark, empty):
     assert language.identify_languages(empty, language.fit_languages(empty)).count() == 0
 
 
+def test_texts_unlike_all_labelled_ones_are_dropped(spark):
+    """The encoded data and the texts of the two known languages and the third are made up."""
+    rng = random.Random(5)
+    stems = {"aa": "the and ing tion er", "bb": "ung sch keit ein der"}
+    made = [(i, _prose(rng, 5 + i, stems[lang]), lang) for i in range(200) for lang in [list(stems)[i % 2]]]
+    odd = [(900, base64.b64encode(rng.randbytes(600)).decode(), None), (901, _prose(rng, 80, "lju bov zdra vom"), None)]
+    table = spark.createDataFrame(made + odd, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept == set(range(200))
+
+
 def test_unseen_forms_of_insults_are_found(spark, empty):
     """The insults and the texts around them are made up."""
     rng = random.Random(3)

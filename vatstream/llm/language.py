@@ -25,6 +25,8 @@ CELLS = 4096
 CENTROIDS = 4
 SAMPLE_ROWS = 4000
 UNKNOWN = "und"
+FULL_TRIGRAMS = 64  # texts of fewer are farther from every centroid
+MARGIN = 0.7  # texts that weren't sampled may lie farther away than any that was
 
 _LETTERS = ALPHANUMERIC.copy()
 _LETTERS[0x30:0x3A] = False
@@ -51,21 +53,28 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (rows), the language of each, and the weight of each cell."""
+    """Centroids (rows), the language of each, the weight of each cell, and the limit of each
+    centroid: the cosine below which a text of some length isn't in its language."""
 
     languages: list[str]
     owner: np.ndarray
     centroids: np.ndarray
     idf: np.ndarray
+    limits: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(counts) * self.idf)
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: the language's index and the cosine."""
+        """Per text: the centroid's index and the cosine."""
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
-        return self.owner[best], np.clip(cosine[np.arange(len(best)), best], 0, 1)
+        return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
+
+
+def _fullness(counts: np.ndarray) -> np.ndarray:
+    """How near a text can be to a centroid, by its length: 1 for all but short ones."""
+    return np.sqrt(np.clip(counts.sum(axis=1), 1, FULL_TRIGRAMS) / FULL_TRIGRAMS)
 
 
 def _clusters(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -111,20 +120,27 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     names = names[order]
     counts = np.array([np.frombuffer(raw[i], dtype=np.uint16) for i in order], dtype=np.float32).reshape(-1, CELLS)
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    model = LanguageModel(sorted(set(names)), np.zeros(0, dtype=np.int64), np.zeros((0, CELLS), np.float32), idf)
+    model = LanguageModel(sorted(set(names)), np.zeros(0, dtype=np.int64), np.zeros((0, CELLS), np.float32), idf,
+                          np.zeros(0))
     vectors = model.vectors(counts)
     parts = [_clusters(vectors[names == name], CENTROIDS) for name in model.languages]
     if parts:
         model.centroids = np.concatenate(parts)
         model.owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        best, cosine = model.nearest(counts)
+        own = (np.array(model.languages, dtype=object)[model.owner[best]] == names) & (counts.sum(axis=1) > 0)
+        lowest = np.ones(len(model.owner))
+        np.minimum.at(lowest, best[own], (cosine / _fullness(counts))[own])
+        # A centroid that no text is nearest to has the limit of the strictest other one.
+        model.limits = MARGIN * np.where(lowest < 1, lowest, lowest[lowest < 1].max(initial=0))
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, least: float = 0.0) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:
     """Add `lang_pred` and `score` (cosine, 0 to 1) to `docs`, given back in a struct `record`.
 
-    The language is `und` for a null text, one without letters, one whose nearest centroid has a
-    cosine below `least`, and for every text if the model knows no language. Every text is read
+    The language is `und` for a null text, one without letters, with `reject` also for one that is
+    too far from its nearest centroid, and for every text if the model knows no language. Every text is read
     whole; only the text is looked at. Columns of `docs` cannot clash with the added ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -139,14 +155,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least: float = 0.0
             score = np.zeros(len(column))
             for a, b, block in text_blocks(pc.utf8_lower(column), ALPHANUMERIC):
                 if len(model.centroids):
-                    at, cosine = model.nearest(trigram_counts(block))
+                    counts = trigram_counts(block)
+                    at, cosine = model.nearest(counts)
                     letters = np.add.reduceat(_LETTERS[block.data], block.offsets[:-1], dtype=np.int64) > 0
                     for i in np.flatnonzero(letters):  # bytes beyond ASCII may be no letters
                         text = block.data[block.offsets[i]:block.offsets[i + 1]]
                         if not ((text >= 0x61) & (text <= 0x7A)).any():
                             letters[i] = any(map(str.isalpha, text.tobytes().decode("utf-8", "replace")))
-                    known = letters & (cosine >= least)
-                    best[a:b] = np.where(known, at, len(model.languages))
+                    known = letters & (cosine >= model.limits[at] * _fullness(counts)) if reject else letters
+                    best[a:b] = np.where(known, model.owner[at], len(model.languages))
                     score[a:b] = np.where(known, cosine, 0)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
