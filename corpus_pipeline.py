@@ -21,25 +21,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("record.*")
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """A stored copy of the documents (`record`) with a key for every row, as doc_ids may repeat or be null."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("record")),
+                 "keyed-documents")
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row").alias("doc_id"), "record.text")
+
+
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates.
 
-    Rows that repeat that doc_id are copies too; one of them stays.
+    If several rows of the group have that doc_id, one of them stays. One without a doc_id only
+    stays if the whole group has none.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = stage(groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(),
-                    "near-duplicates")
-    repeated = stage(docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    keyed = _with_row_keys(docs)
+    groups = near_duplicates.near_duplicate_groups(_texts(keyed)).select(F.col("doc_id").alias("row"), "component_id")
+    # Only groups of several rows lose any; a row that names its group alone needs no look.
+    several = stage(groups.filter("row <> component_id"), "near-duplicates")
+    members = several.union(several.select(F.col("component_id").alias("row"), "component_id").distinct())
+    members = stage(members.join(keyed.select("row", "record.doc_id"), "row"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    dropped = stage(members.select("row").join(kept, "row", "left_anti"), "dropped-rows")
+    return keyed.join(dropped, "row", "left_anti").select("record.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = stage(decontamination.contaminated(found).filter("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_keys(docs)
+    found = decontamination.find_items(_texts(keyed), read_table(spark, sf_dir, "benchmark"))
+    bad = stage(decontamination.contaminated(found).filter("contaminated").select(F.col("doc_id").alias("row")), "contaminated")
+    return keyed.join(bad, "row", "left_anti").select("record.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -322,3 +322,18 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, docs, rows):
         assert kept.columns == docs.columns, name
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 5 not in ids and 0 in ids
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    """The documents are made up; some share a doc_id, some have none."""
+    rng = random.Random(6)
+    a, b, c, item = (_prose(rng, 40) for _ in range(4))
+    table = spark.createDataFrame([(1, a), (1, b), (2, a), (None, a), (None, c), (3, item), (3, c + " end"), (None, item)],
+                                  "doc_id long, text string")
+    folder = new_work_dir(spark, "test-corpus")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+    once = corpus_pipeline.keep_one_near_duplicate(spark, table, folder)
+    assert sorted(map(tuple, once.collect())) == sorted([(1, a), (1, b), (3, item), (3, c + " end")])
+    clean = corpus_pipeline.drop_contaminated(spark, table, folder)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(
+        map(str, [(1, a), (1, b), (2, a), (None, a), (None, c), (3, c + " end")]))
