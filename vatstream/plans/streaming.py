@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vatstream.functions.decode import decode_process
+from vatstream.functions.time import local_to_utc
 from vatstream.plans.scoring import process_network, spectrum_model
 from vatstream.schemas import POSITION_COLUMNS
 from vatstream.session import new_work_dir, read_table
 from vatstream.sources.topics import topic_stream
-from vatstream.streaming import jobs
+from vatstream.streaming import jobs, panels
+from vatstream.streaming.merged import MergedTable
 from vatstream.streaming.sinks import IdempotentAppend
 
 FILES_PER_TRIGGER = 16
@@ -116,8 +119,6 @@ def live_process_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_temperature_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from vatstream.functions.decode import decode_process
-
     d = _dirs(spark, "live-temperature")
     stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
     decoded = jobs.drop_redeliveries(decode_process(_stream(spark, d["landing"]), keep=POSITION_COLUMNS,
@@ -161,6 +162,30 @@ def live_process_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame
     return sink.current_rows(spark).select(*keys, "Predict")
 
 
+def live_last_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's latest temperature; a stored table of the latest readings is the only state."""
+    d = _dirs(spark, "live-last-temperature")
+    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
+    decoded = decode_process(_stream(spark, d["landing"]), keep=POSITION_COLUMNS,
+                             columns=["Cust", "Time_stream", "Temperature"])
+    readings = (decoded.where(F.col("Time_stream").isNotNull() & F.col("Temperature").isNotNull())
+                .select(*POSITION_COLUMNS, "Cust", local_to_utc("Time_stream").alias("time"), "Temperature"))
+    latest = MergedTable(d["out"], panels.merge_last_readings, fanout=1)
+    jobs.run_until_caught_up(jobs.start_merging(readings, latest, d["checkpoint"]))
+    return panels.last_temperatures(latest.read(spark))
+
+
+def live_newest_process_values(spark: SparkSession, sf_dir: str, k: int = 1000) -> DataFrame:
+    """The k newest process predictions; k stored rows are the only state."""
+    d = _dirs(spark, "live-newest-values")
+    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
+    scored = jobs.score_process_records(_stream(spark, d["landing"]), process_network(spark, sf_dir))
+    newest = MergedTable(d["out"], panels.merge_newest(k), fanout=1)
+    rows = scored.withColumn("time", local_to_utc("Time_stream")).select(*panels.NEWEST_COLUMNS, "Scan")
+    jobs.run_until_caught_up(jobs.start_merging(rows, newest, d["checkpoint"]))
+    return newest.read(spark).select(*panels.NEWEST_COLUMNS)
+
+
 def streaming_message_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     d = _dirs(spark, "stream-dedup")
     first, rest = halves(read_table(spark, sf_dir, "process_messages"))

@@ -35,6 +35,7 @@ from vatstream.schemas import (
     PROCESS_COLUMNS,
     channel_index,
 )
+from vatstream.streaming.merged import MergedTable
 from vatstream.streaming.sinks import AppendWithQuarantine, Changelog, IdempotentAppend
 
 LIVE_TRIGGER = "5 seconds"
@@ -211,6 +212,14 @@ def start_live_metric(aggregated: DataFrame, keys: list[str], out: str, checkpoi
     return trigger.apply(writer).start(), sink
 
 
+def start_merging(rows: DataFrame, table: MergedTable, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Merge a stream's rows into a table with every micro-batch; the table is all the state there is.
+
+    A table belongs to one checkpoint: micro-batches are told apart by their ids.
+    """
+    return trigger.apply(rows.writeStream.foreachBatch(table).option("checkpointLocation", checkpoint)).start()
+
+
 def live_prediction_mean(scored_stream: DataFrame) -> DataFrame:
     """Streaming mean prediction per UTC instant, customer and project."""
     return (

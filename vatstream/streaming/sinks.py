@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vatstream.streaming.merged import Ranges, in_ranges
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -128,11 +130,21 @@ class IdempotentAppend:
             df = spark.read.parquet(target)
         return df.join(self._committed_attempts(spark), [self.partition_column, "attempt"], "left_semi")
 
-    def read(self, spark: SparkSession, keep_batch_id: bool = False) -> DataFrame:
-        """The stored table: every committed batch's rows, none if all batches were empty."""
+    def batches_besides(self, spark: SparkSession, known: Ranges) -> list[int]:
+        """Committed batch ids outside the known ranges."""
+        fresh = self._ledger(spark).select("batch_id").where(~in_ranges(F.col("batch_id"), known)).distinct()
+        return sorted(r.batch_id for r in fresh.collect())
+
+    def read(self, spark: SparkSession, keep_batch_id: bool = False, batches: Ranges | None = None) -> DataFrame:
+        """The stored table: every committed batch's rows, none if all batches were empty.
+
+        With `batches`, only the folders of batch ids in these ranges are read.
+        """
         columns = self._ledger(spark).select(F.max_by("columns", "committed_at")).first()[0]
         schema = T.StructType.fromJson(json.loads(columns)) if columns else None
         df = self._read_committed(spark, self.table, schema).drop("attempt")
+        if batches is not None:
+            df = df.where(in_ranges(F.col(self.partition_column), batches))
         return df if keep_batch_id else df.drop(self.partition_column)
 
     def totals(self, spark: SparkSession) -> DataFrame:
