@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from vatstream.__main__ import available_jobs
-from vatstream.plans import scoring
+from vatstream.plans import scoring, upkeep
 from vatstream.schemas import process_result_schema, spectrum_result_schema
 from vatstream.session import new_work_dir, read_table
-from vatstream.sources.tables import append_results, conform, create_result_tables
-
-
-def test_result_tables_round_trip(spark, odd):
-    paths = create_result_tables(spark, new_work_dir(spark, "test-tables"))
-    assert spark.read.parquet(paths["process_results"]).schema == process_result_schema()
-    assert spark.read.parquet(paths["spectrum_results"]).schema == spectrum_result_schema()
-    stored = read_table(spark, odd, "process_results")
-    append_results(stored, paths["process_results"])
-    back = spark.read.parquet(paths["process_results"])
-    assert back.schema == process_result_schema()
-    assert sorted(map(str, back.collect())) == sorted(map(str, stored.collect()))
+from vatstream.sources.tables import conform, result_tables
+
+
+def test_created_tables_replace_those_of_an_earlier_run(spark, odd):
+    location = new_work_dir(spark, "test-tables")
+    assert result_tables(spark, location) == {}
+    for _ in range(2):
+        back = upkeep.result_table_round_trip(spark, odd, location)
+        assert back.schema == process_result_schema()
+        assert sorted(map(str, back.collect())) == sorted(map(str, read_table(spark, odd, "process_results").collect()))
+    spectra = spark.read.parquet(result_tables(spark, location)["spectrum_results"])
+    assert spectra.schema == spectrum_result_schema()
+    assert sorted(map(str, spectra.collect())) == sorted(map(str, read_table(spark, odd, "spectrum_results").collect()))
 
 
 def test_conform_casts_and_fills(spark):

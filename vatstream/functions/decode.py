@@ -21,9 +21,10 @@ Typing rules shared by both decoders:
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,23 +51,26 @@ def message_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_objects(text: Column, schema: T.StructType) -> Column:
-    """Parse a value as the only element of a JSON array.
-
-    Text around an object, a second object and values that aren't objects then show in the
-    array, which a direct parse would let pass.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+_END = "end of value"
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the value given to `parse_objects` is one readable JSON object; never null."""
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+def with_object(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add the JSON object that a text column holds, null if the text isn't exactly one object.
 
-
-def the_object(parsed: Column) -> Column:
-    """The object parsed, null if the value isn't exactly one."""
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    The text is parsed as the first of two array elements; the second one tells its length. Text
+    behind the object, further objects and values of other kinds then show, which a direct parse
+    would let pass. The result comes out of `explode`, which Spark doesn't merge with later
+    steps, so a text is parsed once however many fields and filters use it.
+    """
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())]))
+    ended = F.format_string(f',{{"{_END}":%d}}]', F.length(text))
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text), ended), elements, JSON_OPTIONS)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    found = F.col("_parsed.found")
+    one = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == F.col("_parsed.length"))
+    return (df.select(*columns, F.explode(F.array(F.struct(parsed.alias("found"), F.length(text).alias("length")))).alias(
+                "_parsed"))
+            .select(*columns, F.when(one, F.get(found, F.lit(0))).alias(name)))
 
 
 def _quoted_pattern(key: str) -> str:
@@ -86,18 +90,6 @@ def _strict_double(parsed_value: Column, text: Column, key: str) -> Column:
     return F.when(special & quoted, F.lit(None).cast("double")).otherwise(parsed_value)
 
 
-def parse_process(text: Column, keys: list[str] | None = None) -> Column:
-    """Parse a process message with the declared keys (all 40, or `keys`).
-
-    Narrowing `keys` skips converting fields a job does not use.
-    """
-    schema = process_json_schema()
-    if keys is not None:
-        wanted = set(keys)
-        schema = T.StructType([f for f in schema.fields if f.name in wanted])
-    return parse_objects(text, schema)
-
-
 def process_columns(parsed: Column, text: Column, fields: list[tuple[str, str]] = PROCESS_FIELDS) -> list[Column]:
     """Reading columns under their stored names from a parsed process message."""
     cols = []
@@ -119,12 +111,11 @@ def decode_process(df, value: str = "value", keep: list[str] | None = None, flag
     """
     keep = keep if keep is not None else []
     fields = PROCESS_FIELDS if columns is None else [(k, n) for k, n in PROCESS_FIELDS if n in set(columns)]
-    keys = None if columns is None else [k for k, _ in fields]
-    staged = df.select(*keep, message_text(value).alias("_text"))
-    staged = staged.select(*keep, "_text", parse_process(F.col("_text"), keys=keys).alias("_a"))
-    staged = staged.select(*keep, "_text", "_a", the_object(F.col("_a")).alias("_p"))
-    extra = [is_json_object(F.col("_a")).alias(flag)] if flag else []
-    return staged.select(*keep, *process_columns(F.col("_p"), F.col("_text"), fields), *extra)
+    keys = {k for k, _ in fields}  # fields that a job doesn't use aren't converted
+    schema = T.StructType([f for f in process_json_schema().fields if f.name in keys])
+    parsed = with_object(df.select(*keep, message_text(value).alias("_text")), "_text", schema, "_p")
+    extra = [F.col("_p").isNotNull().alias(flag)] if flag else []
+    return parsed.select(*keep, *process_columns(F.col("_p"), F.col("_text"), fields), *extra)
 
 
 # --- Raman spectra -----------------------------------------------------------------
@@ -161,7 +152,10 @@ def _as_double(x):
     if type(x) is float:
         return x
     if type(x) is int:
-        return float(x)
+        try:
+            return float(x)
+        except OverflowError:
+            return math.inf if x > 0 else -math.inf
     return None
 
 
@@ -169,8 +163,13 @@ def _json_object(raw: bytes | None) -> dict | None:
     if raw is None:
         return None
     try:
-        obj = json.loads(bytes(raw).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError, RecursionError):
+        text = bytes(raw).decode("utf-8")
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            # Python reads integers of thousands of digits only as floats.
+            obj = json.loads(text, parse_int=lambda digits: int(digits) if len(digits) < 20 else float(digits))
+    except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vatstream.functions.decode import message_text, parse_objects, the_object
+from vatstream.functions.decode import message_text, with_object
 from vatstream.functions.time import local_to_utc, ntz_epoch_micros
 from vatstream.schemas import POSITION_COLUMNS, PROCESS_KEYS, PROCESS_TEXT_KEYS, PROCESS_TIME_KEY
 
+
 def quarantine(records: DataFrame, is_object: str = "is_object") -> DataFrame:
     """Records whose value is not a readable JSON object, with raw text and a reason.
 
@@ -34,25 +35,30 @@ ABSENT, NULL, NAN, MISTYPED, FINE = 0, 1, 2, 3, 4
 _INTEGRAL_OR_FLOAT = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def _field_code(v: Column, typ: Column, key: str) -> Column:
-    """One code per field from its variant value and type name."""
-    numeric = typ.isin(*_INTEGRAL_OR_FLOAT) | typ.startswith("DECIMAL")
-    if key in ("Cust", "Project_ID", PROCESS_TIME_KEY):
-        wrong = typ != F.lit("STRING")
-    elif key in PROCESS_TEXT_KEYS:
-        wrong = (typ != F.lit("STRING")) & ~numeric
-    else:
-        wrong = ~numeric
-    is_nan = F.when(typ == F.lit("DOUBLE"), F.isnan(F.try_variant_get(v, "$", "double")))
+def _field_code(value: Column, kind: Column, key_kind: Column) -> Column:
+    """One code for a field from its variant value and its type's name.
+
+    `key_kind` says what belongs there: text, number or either.
+    """
+    numeric = kind.isin(*_INTEGRAL_OR_FLOAT) | kind.startswith("DECIMAL")
+    text = kind == F.lit("STRING")
+    fits = F.when(key_kind == "text", text).when(key_kind == "either", text | numeric).otherwise(numeric)
+    is_nan = F.when(kind == F.lit("DOUBLE"), F.isnan(F.try_variant_get(value, "$", "double")))
     return (
-        F.when(v.isNull(), F.lit(ABSENT))
-        .when(typ == F.lit("VOID"), F.lit(NULL))
+        F.when(value.isNull(), F.lit(ABSENT))
+        .when(kind == F.lit("VOID"), F.lit(NULL))
         .when(F.coalesce(is_nan, F.lit(False)), F.lit(NAN))
-        .when(wrong, F.lit(MISTYPED))
+        .when(~fits, F.lit(MISTYPED))
         .otherwise(F.lit(FINE))
     )
 
 
+def _key_kind(key: str) -> str:
+    if key in ("Cust", "Project_ID", PROCESS_TIME_KEY):
+        return "text"
+    return "either" if key in PROCESS_TEXT_KEYS else "number"
+
+
 def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFrame:
     """Per JSON key: messages without it, with JSON null, with the NaN token, mistyped.
 
@@ -61,25 +67,18 @@ def field_profile(records: DataFrame, keys: list[str] = PROCESS_KEYS) -> DataFra
     NaN token is a DOUBLE NaN. Only messages that are JSON objects are counted.
     Numeric keys are mistyped when they hold anything but a number; Cust,
     Project_ID and Time stream when they hold anything but a string; BatchID when
-    it holds neither. Each field's type name is computed once, then turned into
-    one small code per key; codes are counted per (key, code) with map-side
-    partial counts, so the shuffle carries at most five rows per key per task.
+    it holds neither. One expression turns every field into a small code; codes are
+    counted per (key, code) with map-side partial counts, so the shuffle carries at
+    most five rows per key per task.
     """
     schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys])
-    text = message_text("value")
-    parsed = the_object(parse_objects(text, schema))
-    staged = records.select(*POSITION_COLUMNS, parsed.alias("_p")).where(
-        F.col("_p").isNotNull()
-    )
-    typed = staged.select(
-        *POSITION_COLUMNS,
-        *[F.col("_p")[k].alias(f"v{i}") for i, k in enumerate(keys)],
-        *[F.schema_of_variant(F.col("_p")[k]).alias(f"t{i}") for i, k in enumerate(keys)],
-    )
-    codes = typed.select(
-        *POSITION_COLUMNS,
-        F.array(*[_field_code(F.col(f"v{i}"), F.col(f"t{i}"), k) for i, k in enumerate(keys)]).alias("_codes")
-    ).distinct()  # redelivered copies have the same position and codes
+    texts = records.select(*POSITION_COLUMNS, message_text("value").alias("_text"))
+    staged = with_object(texts, "_text", schema, "_p").where(F.col("_p").isNotNull())
+    kinds = F.array(*[F.lit(_key_kind(k)) for k in keys])
+    typed = F.transform(F.array(*[F.col("_p")[k] for k in keys]),
+                        lambda value: F.struct(value.alias("value"), F.schema_of_variant(value).alias("kind")))
+    codes = F.transform(typed, lambda field, i: _field_code(field["value"], field["kind"], F.get(kinds, i)))
+    codes = staged.select(*POSITION_COLUMNS, codes.alias("_codes")).distinct()  # redelivered copies have equal codes
     counted = codes.select(F.posexplode("_codes").alias("_i", "_code")).groupBy("_i", "_code").count()
     names = F.array(*[F.lit(k) for k in keys])
     per_field = counted.groupBy("_i").agg(

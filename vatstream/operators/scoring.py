@@ -8,8 +8,8 @@ expressions, so it runs as one Arrow-batched pandas UDF: a matrix product and a
 vectorised walk of all trees per batch. Both are narrow: no shuffle.
 
 For models that are not plain parameters (a remote service, an arbitrary Python
-predictor), `score_with` hands Arrow batches of feature rows to a caller-supplied
-predictor through `predict_batch_udf`, one predictor per Python worker.
+predictor), `score_with` sends feature rows to a caller-supplied predictor, with a time
+limit on every request.
 
 Unusable input never fails a query: the score falls back (0.0 by default) and
 `score_ok` says which rows were really scored.
@@ -17,7 +17,7 @@ Unusable input never fails a query: the score falls back (0.0 by default) and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from vatstream.functions.features import is_finite, valid_features
 from vatstream.operators.models import ProcessNetwork, SpectrumModel, Tree
+from vatstream.operators.requests import Predictor, TimedPredictor, ask_in_parts
 from vatstream.schemas import MODEL_INPUT_COLUMNS
 
 
@@ -244,63 +245,35 @@ def score_spectrum(df: DataFrame, band: Sequence[Column], model: SpectrumModel,
     }).drop("_s")
 
 
-def _and(conds: Sequence[Column]) -> Column:
-    expr = conds[0]
-    for c in conds[1:]:
-        expr = expr & c
-    return expr
-
+def score_with(df: DataFrame, features: Column, make_predictor: Callable[[], Predictor], batch_size: int = 1024,
+               fallback: float | None = 0.0, valid: Column | None = None, prediction: str = "prediction",
+               time_limit: float = 5.0, at_once: int = 64) -> DataFrame:
+    """Score an array feature column with a caller-supplied predictor, such as a remote service.
 
-def score_with(df: DataFrame, features: Column, make_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]],
-               batch_size: int = 1024, fallback: float | None = 0.0, input_size: int | None = None,
-               valid: Column | None = None, prediction: str = "prediction") -> DataFrame:
-    """Score an array feature column with a caller-supplied batch predictor.
-
-    `make_predictor` runs once per Python worker and returns a function from an
-    (n, k) float64 matrix to n predictions; it may call a remote service. Rows are
-    sent in Arrow batches of `batch_size`. Rows that fail `valid` are never sent.
-    If the predictor raises for a batch, its halves are tried again, down to single
-    rows; a row that still fails falls back, and `score_ok` is false for it.
+    `make_predictor` returns a function from an (n, k) float64 matrix to n predictions. Each
+    Python worker sends requests of up to `batch_size` rows, `at_once` side by side, and waits
+    `time_limit` seconds for each. If one fails or stays without an answer, its halves are sent
+    again, down to single rows. Adds the float `prediction` and text `outcome`: "ok",
+    "unusable" (fails `valid`; never sent), "failed" (an error, or no number as the answer) or
+    "timeout". Rows that aren't "ok" get `fallback`, and `score_ok` is false for them.
     """
-    from pyspark.ml.functions import predict_batch_udf
-
-    def make_predict_fn():
-        predictor = make_predictor()
-
-        def scored(x: np.ndarray) -> np.ndarray:
-            try:
-                y = np.asarray(predictor(x), dtype=np.float64).reshape(-1)
-                if y.shape[0] != x.shape[0]:
-                    raise ValueError("predictor returned the wrong number of rows")
-                return y
-            except Exception:
-                if len(x) < 2:
-                    return np.full(len(x), np.nan)
-                half = len(x) // 2
-                return np.concatenate([scored(x[:half]), scored(x[half:])])
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            x = np.asarray(x, dtype=np.float64)
-            usable = ~np.isnan(x).all(axis=1)
-            out = np.full(len(x), np.nan)
-            if usable.any():
-                out[usable] = scored(x[usable])
-            return out
-
-        return predict
-
-    udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
-                            input_tensor_shapes=[[input_size]] if input_size else None)
+    @F.pandas_udf("answer double, outcome string")
+    def ask(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        with TimedPredictor(make_predictor, time_limit, at_once) as predictor:
+            for column in columns:
+                sent = column.notna().to_numpy()
+                answers, outcomes = np.full(len(column), np.nan), np.full(len(column), "unusable", dtype=object)
+                if sent.any():
+                    rows = np.stack(column[sent].to_list()).astype(np.float64)
+                    answers[sent], outcomes[sent] = ask_in_parts(predictor, rows, batch_size)
+                yield pd.DataFrame({"answer": answers, "outcome": outcomes})
+
     ok = valid if valid is not None else F.coalesce(F.forall(features, lambda x: is_finite(x)), F.lit(False))
-    # Spark evaluates a Python UDF on every row, even under a false CASE branch, so
-    # rows that must not be sent become all NaN, which the function leaves out.
-    width = input_size if input_size else F.size(features)
-    placeholder = F.array_repeat(F.lit(float("nan")), width)
-    raw = F.when(ok, udf(F.when(ok, features).otherwise(placeholder)))
     fb = F.lit(None).cast("double") if fallback is None else F.lit(float(fallback))
-    staged = df.withColumn("_raw", raw)
-    good = F.col("_raw").isNotNull() & ~F.isnan(F.col("_raw"))
+    staged = df.withColumn("_asked", ask(F.when(ok, features)))
+    good = F.col("_asked.outcome") == "ok"
     return staged.withColumns({
-        prediction: F.when(good, F.col("_raw")).otherwise(fb).cast("float"),
-        "score_ok": F.coalesce(good, F.lit(False)),
-    }).drop("_raw")
+        prediction: F.when(good, F.col("_asked.answer")).otherwise(fb).cast("float"),
+        "outcome": F.col("_asked.outcome"),
+        "score_ok": good,
+    }).drop("_asked")

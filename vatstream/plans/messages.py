@@ -86,9 +86,9 @@ def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     frames = []
     for records in (_process_records(spark, base), _spectrum_records(spark, base)):
         staged = topics.dedupe_positions(records.select(*POSITION_COLUMNS, "value"))
-        text = decode.message_text("value")
-        parsed = decode.parse_objects(text, T.StructType([T.StructField("Cust", T.StringType())]))
-        flagged = staged.withColumn("is_object", decode.is_json_object(parsed))
+        texts = staged.withColumn("_text", decode.message_text("value"))
+        parsed = decode.with_object(texts, "_text", T.StructType([T.StructField("Cust", T.StringType())]), "_p")
+        flagged = parsed.withColumn("is_object", F.col("_p").isNotNull())
         frames.append(quality.quarantine(flagged))
     return frames[0].unionByName(frames[1])
 

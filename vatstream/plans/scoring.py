@@ -8,6 +8,8 @@ aggregation pass whose partial state per task is a few numbers per feature.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from vatstream.operators.models import (
     load_process_network,
     load_spectrum_model,
 )
-from vatstream.schemas import BAND_COLUMNS, IDENTITY_COLUMNS, MODEL_INPUT_COLUMNS
+from vatstream.schemas import BAND_COLUMNS, IDENTITY_COLUMNS
 from vatstream.session import read_table
 
 SPECTRUM_IDENTITY = ["Time_stream", "Cust", "Project_ID", "BatchID", "Scan"]
@@ -133,7 +135,7 @@ def rescore_stored_spectra(spark: SparkSession, base: str) -> DataFrame:
 def flat_stored_spectra(spark: SparkSession, base: str) -> DataFrame:
     """Stored spectra whose band is all zeros: zero-filled corrupt messages that still got a score."""
     df = _spectrum(spark, base)
-    all_zero = scoring._and([F.col(c) == F.lit(0.0) for c in BAND_COLUMNS])
+    all_zero = reduce(and_, [F.col(c) == F.lit(0.0) for c in BAND_COLUMNS])
     return df.where(all_zero).select(*SPECTRUM_IDENTITY, "prediction")
 
 
@@ -184,8 +186,7 @@ def remote_model_scoring(spark: SparkSession, base: str, make_predictor=None, ba
     factory = make_predictor or network_predictor(process_network(spark, base))
     df = _process(spark, base)
     return scoring.score_with(
-        df, feat.arrange_features(), factory, batch_size=batch_size, input_size=len(MODEL_INPUT_COLUMNS),
-        valid=feat.valid_features(),
+        df, feat.arrange_features(), factory, batch_size=batch_size, valid=feat.valid_features(),
     ).select(*IDENTITY_COLUMNS, "prediction", "score_ok")
 
 

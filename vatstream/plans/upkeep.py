@@ -12,19 +12,27 @@ from vatstream.operators import scoring
 from vatstream.plans.scoring import process_network
 from vatstream.schemas import PROCESS_COLUMNS
 from vatstream.session import new_work_dir, read_table
-from vatstream.sources.tables import append_results, create_result_tables
+from vatstream.sources.tables import append_results, create_result_tables, result_tables
 from vatstream.sources.topics import dedupe_positions
 from vatstream.streaming import jobs
 
 READING = ["Cust", "Project_ID", "BatchID", "Scan"]
 
 
-def result_table_round_trip(spark: SparkSession, base: str) -> DataFrame:
-    """Fill newly created result tables from the stored rows and read the process rows back."""
-    paths = create_result_tables(spark, new_work_dir(spark, "result-tables"))
-    for table, path in paths.items():
+def result_table_round_trip(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Fill newly created result tables from the stored rows and read the process rows back.
+
+    Tables that an earlier run left at `location` (a new folder by default) are replaced. Rows
+    lost or added on the way, in either table, are an error.
+    """
+    location = location or new_work_dir(spark, "result-tables")
+    for table, path in create_result_tables(spark, location).items():
         append_results(read_table(spark, base, table), path, table)
-    return spark.read.parquet(paths["process_results"])
+    stored = {table: spark.read.parquet(path) for table, path in result_tables(spark, location).items()}
+    for table, rows in stored.items():
+        if rows.count() != read_table(spark, base, table).count():
+            raise RuntimeError(f"{table} came back with another number of rows")
+    return stored["process_results"]
 
 
 def split_corrupt(results: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,11 +7,14 @@ DataFrame to that schema before a write, so a table never drifts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vatstream.schemas import process_result_schema, spectrum_result_schema
+from vatstream.sources.versions import VersionLog
 
 RESULT_SCHEMAS = {
     "process_results": process_result_schema,
@@ -29,26 +32,33 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def create_result_tables(spark: SparkSession, location: str, partition_by: str | None = None) -> dict[str, str]:
-    """Create the empty process and spectrum result tables under `location`.
+    """Create the empty process and spectrum result tables under `location`; returns each one's path.
 
-    Returns the path of each table. An existing table is never replaced: creating
-    over it fails. With `partition_by` (for example a date column the caller adds),
-    later appends can be pruned by it.
+    Tables created there before are replaced: `result_tables` names the new ones from then on,
+    all at once. The old ones' files stay for those still reading them. With `partition_by` (for
+    example a date column the caller adds), later appends can be pruned by it.
     """
-    paths = {}
+    location, made, paths = location.rstrip("/"), uuid.uuid4().hex, {}
     for name, schema_fn in RESULT_SCHEMAS.items():
-        path = f"{location.rstrip('/')}/{name}"
         schema = schema_fn()
         if partition_by and partition_by not in schema.names:
             schema = schema.add(partition_by, T.DateType())
         writer = spark.createDataFrame([], schema).write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        paths[name] = path
+        paths[name] = f"{location}/{name}/{made}"
+        writer.parquet(paths[name])
+    log = VersionLog(f"{location}/versions")
+    before = log.latest(spark)
+    log.commit(spark, before["version"] + 1 if before else 0, {"tables": paths})
     return paths
 
 
+def result_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """The paths of the result tables in force under `location`, none before any are created."""
+    return (VersionLog(f"{location.rstrip('/')}/versions").latest(spark) or {"tables": {}})["tables"]
+
+
 def append_results(df: DataFrame, path: str, table: str = "process_results") -> None:
     """Append rows to a Parquet result table after conforming them to its schema."""
     conform(df, RESULT_SCHEMAS[table]()).write.mode("append").parquet(path)

@@ -15,6 +15,7 @@ batch job over the same records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vatstream.functions import decode
+from vatstream.functions.features import select_features, valid_features
 from vatstream.functions.time import local_to_utc
 from vatstream.operators import scoring
 from vatstream.operators.models import ProcessNetwork, SpectrumModel
+from vatstream.operators.requests import Predictor
 from vatstream.schemas import (
     BAND_COLUMNS,
     BAND_HIGH,
     CHANNEL_KEYS,
+    MODEL_INPUT_COLUMNS,
     N_BAND,
     POSITION_COLUMNS,
     PROCESS_COLUMNS,
@@ -139,6 +143,23 @@ def start_process_scoring(stream: DataFrame, net: ProcessNetwork, out: str, chec
     return trigger.apply(writer).start(), sink
 
 
+def start_remote_scoring(stream: DataFrame, make_predictor: Callable[[], Predictor], out: str, checkpoint: str,
+                         trigger: Trigger = Trigger(), time_limit: float = 5.0,
+                         at_once: int = 256) -> tuple[StreamingQuery, IdempotentAppend]:
+    """Score process messages through a predictor that may fail or never answer, one request per reading.
+
+    The predictor gets the seven inputs in their stored order. Every message gives one row:
+    position, prediction (0.0 without a usable answer) and the outcome, as `scoring.score_with`
+    defines it. Redeliveries are dropped before anything is sent.
+    """
+    readings = drop_redeliveries(decode.decode_process(stream, keep=POSITION_COLUMNS, columns=MODEL_INPUT_COLUMNS))
+    scored = scoring.score_with(readings, select_features(), make_predictor, batch_size=1, valid=valid_features(),
+                                time_limit=time_limit, at_once=at_once)
+    sink = IdempotentAppend(out)
+    writer = scored.select(*POSITION_COLUMNS, "prediction", "outcome").writeStream.foreachBatch(sink)
+    return trigger.apply(writer.option("checkpointLocation", checkpoint)).start(), sink
+
+
 def spectrum_band_keys() -> list[str]:
     start = channel_index(BAND_HIGH)
     return CHANNEL_KEYS[start:start + N_BAND]
