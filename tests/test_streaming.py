@@ -12,6 +12,7 @@ from vatstream.schemas import POSITION_COLUMNS
 from vatstream.session import new_work_dir, read_table
 from vatstream.sources.topics import dedupe_positions, topic_stream
 from vatstream.streaming import jobs
+from vatstream.streaming.panels import LiveSums
 from vatstream.streaming.sinks import IdempotentAppend
 
 
@@ -94,13 +95,21 @@ def test_crash_before_ledger_is_ignored(spark, odd):
 def test_live_prediction_mean_equals_batch(spark, odd, process_batch):
     net, batch = process_batch
     landing, out, ckpt = _dirs(spark, "test-live")
-    _stage(read_table(spark, odd, "process_messages"), landing, files=4)
-    stream = jobs.drop_redeliveries(topic_stream(spark, path=landing, max_per_trigger=1))
-    scored = jobs.score_process_records(stream, net)
+    records = read_table(spark, odd, "process_messages")
     keys = ["time", "Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, out, ckpt, jobs.DRAIN)
-    jobs.run_to_end(q)
-    live = sink.current_rows(spark)
+    # The newer half comes first; after a restart the rest follows, with copies of what was there.
+    first, rest = _halves(records)
+    for part in (rest, first.unionByName(rest.limit(300))):
+        _stage(part, landing, files=3)
+        scored = jobs.score_process_records(topic_stream(spark, path=landing, max_per_trigger=1), net)
+        sums = LiveSums(out, keys, "prediction")
+        jobs.run_to_end(jobs.start_merging(metrics.with_utc_time(scored), sums, ckpt, jobs.DRAIN))
+    # All offsets have come, so what is kept about them is one range for each partition.
+    positions = sums.sums.state(spark)["notes"]["positions"]
+    ends = records.groupBy("partition").agg(F.count_distinct("offset").alias("n"), F.min("offset").alias("low"),
+                                            F.max("offset").alias("high")).collect()
+    assert all(len(positions[f'["operation_metric", {r.partition}]']) <= r.high - r.low + 2 - r.n for r in ends)
+    live = sums.read(spark).select(*keys, F.col("mean").alias("Predict"))
     expected = metrics.prediction_mean(batch.select("Time_stream", "Cust", "Project_ID", "prediction"))
     got = {tuple(r[:3]): r.Predict for r in live.collect()}
     exp = {tuple(r[:3]): r.Predict for r in expected.collect()}

@@ -106,60 +106,59 @@ def spectrum_scoring_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sink.read(spark).select(*SPECTRUM_RESTART_COLUMNS)
 
 
-def live_process_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = _dirs(spark, "live-process-mean")
-    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
-    scored = jobs.drop_redeliveries(jobs.score_process_records(_stream(spark, d["landing"]),
-                                                               process_network(spark, sf_dir)))
-    keys = ["time", "Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, d["out"], d["checkpoint"],
-                                     jobs.Trigger())
-    jobs.run_until_caught_up(q)
-    return sink.current_rows(spark).select(*keys, "Predict")
+def _live_sums(spark: SparkSession, rows: DataFrame, folders: dict[str, str], keys: list[str], value: str) -> DataFrame:
+    """Run a live metric over topic rows until it has caught up; returns its groups, mean and count."""
+    sums = panels.LiveSums(folders["out"], keys, value)
+    jobs.run_until_caught_up(jobs.start_merging(rows, sums, folders["checkpoint"]))
+    return sums.read(spark)
 
 
-def live_temperature_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = _dirs(spark, "live-temperature")
+def _live_process_scores(spark: SparkSession, sf_dir: str, keys: list[str]) -> DataFrame:
+    d = _dirs(spark, "live-process-scores")
     stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
-    decoded = jobs.drop_redeliveries(decode_process(_stream(spark, d["landing"]), keep=POSITION_COLUMNS,
-                                                    columns=["Cust", "Time_stream", "Temperature"]))
-    keys = ["time", "Cust"]
-    q, sink = jobs.start_live_metric(jobs.live_temperature_mean(decoded), keys, d["out"], d["checkpoint"], jobs.Trigger())
-    jobs.run_until_caught_up(q)
-    return sink.current_rows(spark).select(*keys, "Temperature")
+    scored = jobs.score_process_records(_stream(spark, d["landing"]), process_network(spark, sf_dir))
+    return _live_sums(spark, scored.withColumn("time", local_to_utc("Time_stream")), d, keys, "prediction")
 
 
-def live_spectrum_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = _dirs(spark, "live-spectrum-count")
+def _live_spectrum_scores(spark: SparkSession, sf_dir: str, keys: list[str]) -> DataFrame:
+    d = _dirs(spark, "live-spectrum-scores")
     stage(read_table(spark, sf_dir, "spectrum_messages"), d["landing"])
-    scored = jobs.drop_redeliveries(jobs.score_spectrum_records(_stream(spark, d["landing"]),
-                                                                spectrum_model(spark, sf_dir)))
+    scored = jobs.score_spectrum_records(_stream(spark, d["landing"]), spectrum_model(spark, sf_dir))
+    return _live_sums(spark, scored.withColumn("time", local_to_utc("Time_stream")), d, keys, "prediction")
+
+
+def live_process_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean process prediction per UTC instant, customer and project while readings stream in."""
+    keys = ["time", "Cust", "Project_ID"]
+    return _live_process_scores(spark, sf_dir, keys).select(*keys, F.col("mean").alias("Predict"))
+
+
+def live_process_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of process predictions per customer and project while readings stream in."""
     keys = ["Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_prediction_count(scored), keys, d["out"], d["checkpoint"], jobs.Trigger())
-    jobs.run_until_caught_up(q)
-    return sink.current_rows(spark).select(*keys, "Predict")
+    return _live_process_scores(spark, sf_dir, keys).select(*keys, F.col("n").alias("Predict"))
 
 
 def live_spectrum_prediction_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = _dirs(spark, "live-spectrum-mean")
-    stage(read_table(spark, sf_dir, "spectrum_messages"), d["landing"])
-    scored = jobs.drop_redeliveries(jobs.score_spectrum_records(_stream(spark, d["landing"]),
-                                                                spectrum_model(spark, sf_dir)))
+    """Mean spectrum prediction per UTC instant, customer and project while messages stream in."""
     keys = ["time", "Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_prediction_mean(scored), keys, d["out"], d["checkpoint"], jobs.Trigger())
-    jobs.run_until_caught_up(q)
-    return sink.current_rows(spark).select(*keys, "Predict")
+    return _live_spectrum_scores(spark, sf_dir, keys).select(*keys, F.col("mean").alias("Predict"))
 
 
-def live_process_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    d = _dirs(spark, "live-process-count")
-    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
-    scored = jobs.drop_redeliveries(jobs.score_process_records(_stream(spark, d["landing"]),
-                                                               process_network(spark, sf_dir)))
+def live_spectrum_prediction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of spectrum predictions per customer and project while messages stream in."""
     keys = ["Cust", "Project_ID"]
-    q, sink = jobs.start_live_metric(jobs.live_prediction_count(scored), keys, d["out"], d["checkpoint"], jobs.Trigger())
-    jobs.run_until_caught_up(q)
-    return sink.current_rows(spark).select(*keys, "Predict")
+    return _live_spectrum_scores(spark, sf_dir, keys).select(*keys, F.col("n").alias("Predict"))
+
+
+def live_temperature_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean temperature per UTC instant and customer while readings stream in."""
+    d = _dirs(spark, "live-temperature")
+    stage(read_table(spark, sf_dir, "process_messages"), d["landing"])
+    decoded = decode_process(_stream(spark, d["landing"]), keep=POSITION_COLUMNS,
+                             columns=["Cust", "Time_stream", "Temperature"])
+    means = _live_sums(spark, decoded.withColumn("time", local_to_utc("Time_stream")), d, ["time", "Cust"], "Temperature")
+    return means.select("time", "Cust", F.col("mean").alias("Temperature"))
 
 
 def live_last_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:

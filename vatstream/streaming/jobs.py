@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vatstream.functions import decode
 from vatstream.functions.features import select_features, valid_features
-from vatstream.functions.time import local_to_utc
 from vatstream.operators import scoring
 from vatstream.operators.models import ProcessNetwork, SpectrumModel
 from vatstream.operators.requests import Predictor
@@ -40,7 +39,8 @@ from vatstream.schemas import (
     channel_index,
 )
 from vatstream.streaming.merged import MergedTable
-from vatstream.streaming.sinks import AppendWithQuarantine, Changelog, IdempotentAppend
+from vatstream.streaming.panels import LiveSums
+from vatstream.streaming.sinks import AppendWithQuarantine, IdempotentAppend
 
 LIVE_TRIGGER = "5 seconds"
 PROCESS_COUNTERS = ["messages", "malformed", "scored", "fallback"]
@@ -220,20 +220,8 @@ def start_spectrum_scoring(stream: DataFrame, model: SpectrumModel, out: str, ch
     return trigger.apply(writer).start(), sink
 
 
-def start_live_metric(aggregated: DataFrame, keys: list[str], out: str, checkpoint: str,
-                      trigger: Trigger = Trigger()) -> tuple[StreamingQuery, Changelog]:
-    """Keep a streaming aggregation's result table current (update mode, every trigger).
-
-    Only groups changed in a micro-batch are written; `Changelog.current_rows`
-    returns the full, current table. Without a watermark the aggregation keeps
-    every group in checkpointed state, so late readings still update their group.
-    """
-    sink = Changelog(out, keys)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start(), sink
-
-
-def start_merging(rows: DataFrame, table: MergedTable, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+def start_merging(rows: DataFrame, table: MergedTable | LiveSums, checkpoint: str,
+                  trigger: Trigger = Trigger()) -> StreamingQuery:
     """Merge a stream's rows into a table with every micro-batch; the table is all the state there is.
 
     A table belongs to one checkpoint: micro-batches are told apart by their ids.
@@ -241,29 +229,6 @@ def start_merging(rows: DataFrame, table: MergedTable, checkpoint: str, trigger:
     return trigger.apply(rows.writeStream.foreachBatch(table).option("checkpointLocation", checkpoint)).start()
 
 
-def live_prediction_mean(scored_stream: DataFrame) -> DataFrame:
-    """Streaming mean prediction per UTC instant, customer and project."""
-    return (
-        scored_stream.withColumn("time", local_to_utc("Time_stream"))
-        .groupBy("time", "Cust", "Project_ID")
-        .agg(F.avg(F.col("prediction").cast("double")).alias("Predict"))
-    )
-
-
-def live_temperature_mean(decoded_stream: DataFrame) -> DataFrame:
-    """Streaming mean temperature per UTC instant and customer."""
-    return (
-        decoded_stream.withColumn("time", local_to_utc("Time_stream"))
-        .groupBy("time", "Cust")
-        .agg(F.avg("Temperature").alias("Temperature"))
-    )
-
-
-def live_prediction_count(scored_stream: DataFrame) -> DataFrame:
-    """Streaming count of non-null predictions per customer and project."""
-    return scored_stream.groupBy("Cust", "Project_ID").agg(F.count("prediction").alias("Predict"))
-
-
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: Trigger = Trigger(),
                 horizon: str | None = None) -> tuple[StreamingQuery, IdempotentAppend]:
     """Pass each topic position downstream once, across micro-batches and restarts."""

@@ -7,13 +7,15 @@ old group like any other.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vatstream.operators.metrics import with_utc_time
-from vatstream.streaming.merged import MergedTable, add_to_ranges
+from vatstream.schemas import POSITION_COLUMNS
+from vatstream.streaming.merged import MergedTable, Ranges, add_to_ranges
 from vatstream.streaming.sinks import IdempotentAppend
 
 PANEL_KEYS = ["panel", "time", "Cust", "Project_ID"]
@@ -83,6 +85,56 @@ class LivePanels:
         return self.sums.read(spark).select(*PANEL_KEYS, value.alias("value"))
 
 
+def _offset_ranges(positions: DataFrame) -> dict[str, Ranges]:
+    """The unbroken runs of offsets in every topic partition, as text keys and ranges.
+
+    A micro-batch's offsets of one partition are sorted in one task, as the topic itself keeps them.
+    """
+    order = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    runs = (positions.select(*POSITION_COLUMNS).distinct().withColumn("run", F.col("offset") - order)
+            .groupBy("topic", "partition", "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
+    found: dict[str, Ranges] = {}
+    for row in runs.collect():
+        found.setdefault(json.dumps([row.topic, row.partition]), []).append([row.first, row.last])
+    return found
+
+
+class LiveSums:
+    """Sum and count of a value per group of a topic's rows, current with every micro-batch.
+
+    Each topic position counts once, however often and late it is delivered. Known positions are
+    kept as ranges of offsets beside the sums; a range grows with the topic, so what is kept only
+    grows with groups and with gaps in the offsets. No group is ever closed: a late reading adds
+    to its old group, which needs no watermark and no streaming state.
+    """
+
+    def __init__(self, path: str, keys: list[str], value: str) -> None:
+        self.keys = keys
+        self.value = value
+        self.sums = MergedTable(path, lambda rows: rows.groupBy(*keys).agg(
+            F.sum("total").alias("total"), F.sum("n").alias("n")))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.sums.holds(spark, "stream", batch_id):
+            return
+        known = self.sums.state(spark)["notes"].get("positions", {})
+        ranges = [(*json.loads(key), first, last) for key, runs in known.items() for first, last in runs]
+        seen = spark.createDataFrame(ranges, "topic string, partition int, first long, last long")
+        same = [batch[c] == seen[c] for c in ("topic", "partition")]
+        fresh = batch.join(seen, [*same, batch["offset"].between(seen["first"], seen["last"])], "left_anti")
+        value, value_count = F.col(self.value).cast("double"), F.col("total").isNotNull().cast("long")
+        rows = fresh.select(*POSITION_COLUMNS, *self.keys, value.alias("total")).distinct().select(
+            *self.keys, "total", value_count.alias("n"))
+        positions = {key: add_to_ranges(known.get(key, []), runs) for key, runs in _offset_ranges(batch).items()}
+        self.sums.add(rows, {"stream": [batch_id]}, {"positions": known | positions})
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The groups' keys, `mean` (null without values) and `n`, the number of values."""
+        mean = F.try_divide("total", F.col("n").cast("double"))
+        return self.sums.read(spark).select(*self.keys, mean.alias("mean"), "n")
+
+
 def merge_last_readings(readings: DataFrame) -> DataFrame:
     """The readings at each customer's latest time, each topic position once.
 

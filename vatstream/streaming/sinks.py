@@ -10,8 +10,6 @@ ever deleting anything:
   attempt (and counters) in a ledger table. Readers keep only the recorded attempt
   of each batch, so a delivery that crashed before its ledger row is simply never
   read, and a batch id already in the ledger is skipped outright.
-* `Changelog` stores the changed rows of an update-mode aggregation the same way;
-  `current_rows` reads the newest version of every key.
 * `AppendWithQuarantine` also writes unreadable messages to their own table.
 
 All tables live under a caller-given folder, normally on the shared storage that
@@ -159,27 +157,6 @@ class IdempotentAppend:
         )
 
 
-class Changelog(IdempotentAppend):
-    """Changed rows of an update-mode aggregation, one partition per micro-batch."""
-
-    def __init__(self, path: str, keys: list[str]):
-        super().__init__(path)
-        self.keys = keys
-
-    def current_rows(self, spark: SparkSession) -> DataFrame:
-        """The newest version of every key: the result table after all committed batches.
-
-        Versions of one key are few (one per micro-batch that touched it), so the
-        arg-max by batch id is a cheap grouped aggregation.
-        """
-        df = self.read(spark, keep_batch_id=True)
-        values = [c for c in df.columns if c not in self.keys and c != self.partition_column]
-        latest = df.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(self.partition_column)).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 class AppendWithQuarantine(IdempotentAppend):
     """An exactly-once sink that also writes unreadable messages to their own table.
 
