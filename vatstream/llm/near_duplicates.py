@@ -53,6 +53,12 @@ def _set_key(found: np.ndarray) -> int:
     return int(mix(total[:1] + mix(total[1:] + np.bitwise_xor.reduce(found)))[0])
 
 
+def _row_keys(doc_ids: pa.Array, keys: np.ndarray) -> np.ndarray:
+    """A hash for every document and its set, to name one document among those with equal sets."""
+    ids = np.asarray(doc_ids.fill_null(-1)).astype(np.int64).view(np.uint64)
+    return mix(keys ^ mix(ids))
+
+
 def _signed(keys: list[int] | np.ndarray) -> pa.Array:
     return pa.array(np.asarray(keys, dtype=np.uint64).view(np.int64))
 
@@ -73,7 +79,7 @@ def _split(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and the set's key (null for a text without words)."""
+    """doc_id, n_shingles, the set's key (null for a text without words) and the row's key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys = [], []
@@ -81,12 +87,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 for found in shingle_sets(block):
                     sizes.append(len(found))
                     keys.append(_set_key(found) if len(found) else 0)
-            keys = pa.array(np.array(keys, dtype=np.uint64).view(np.int64), mask=np.array(sizes, dtype=int) == 0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), keys],
-                                             ["doc_id", "n_shingles", "set_key"])
+            keys = np.array(keys, dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()),
+                 pa.array(keys.view(np.int64), mask=np.array(sizes, dtype=int) == 0),
+                 _signed(_row_keys(batch["doc_id"], keys))], ["doc_id", "n_shingles", "set_key", "row_key"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key long")
+        run, "doc_id long, n_shingles long, set_key long, row_key long")
 
 
 def frequent_shingles(docs: DataFrame, bits: int) -> DataFrame:
@@ -213,22 +221,29 @@ def index_lists(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(lists, "list long, node long, n long, pos long"))
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of the sets in `nodes`, each once."""
-    shared = docs.sparkSession.sparkContext.broadcast(membership_bitmap(nodes, F.col("node")))
+def _sets_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingles of the sets in `nodes`, each once.
+
+    Of the documents with a set only one is asked for it, so copies aren't shuffled.
+    """
+    owners = (sets.join(nodes.select(F.col("node").alias("set_key")).distinct(), "set_key", "left_semi")
+              .groupBy("set_key").agg(F.min("row_key").alias("row_key")))
+    shared = docs.sparkSession.sparkContext.broadcast(membership_bitmap(owners, F.col("row_key")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for _, _, block in text_blocks(batch["text"], SPACED):
-                sets = [s for s in shingle_sets(block) if len(s)]
-                keys = np.array([_set_key(s) for s in sets], dtype=np.uint64)
-                at = [i for i in np.flatnonzero(in_bitmap(shared.value, keys)) if keys[i] not in seen]
+            for first, end, block in text_blocks(batch["text"], SPACED):
+                sets = list(shingle_sets(block))
+                keys = np.array([_set_key(s) if len(s) else 0 for s in sets], dtype=np.uint64)
+                asked = in_bitmap(shared.value, _row_keys(batch["doc_id"].slice(first, end - first), keys))
+                at = [i for i in np.flatnonzero(asked) if len(sets[i]) and keys[i] not in seen]
                 seen.update(keys[at])
                 yield pa.RecordBatch.from_arrays(
                     [_signed(keys[at]), pa.array([sets[i].tobytes() for i in at], pa.binary())], ["node", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, shingles binary")
+            .dropDuplicates(["node"]))
 
 
 def _possible(a: str, b: str) -> Column:
@@ -270,14 +285,15 @@ def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
     return stage(entries.join(several, "list", "left_semi"), "open-entries")
 
 
-def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
+def similar_sets(docs: DataFrame, known_sets: DataFrame) -> DataFrame:
     """Links between different sets, enough to connect all that similarity connects."""
     spark = docs.sparkSession
+    shingle_count = known_sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingle_count // BUCKET_ENTRIES)
     bits = (parts - 1).bit_length()
     frequent = membership_bitmap(stage(frequent_shingles(docs, bits), "frequent-shingles"), F.col("shingle"))
     entries = stage(index_lists(docs, frequent, bits), "index-lists")
-    sets = stage(_sets_of(docs, entries.select("node")), "shingle-sets")
+    sets = stage(_sets_of(docs, known_sets, entries.select("node")), "shingle-sets")
     done = typical = None
     links = spark.createDataFrame([], "a long, b long")
     entries = entries.withColumn("component", F.col("node"))
@@ -338,8 +354,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     that has another. Columns other than doc_id and text are not read.
     """
     sets = stage(document_sets(docs), "document-sets")
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    links = similar_sets(docs, total)
+    links = similar_sets(docs, sets)
     component = stage(connected_components(links), "set-components")
     nodes = stage(sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
                   .join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
