@@ -6,6 +6,8 @@ columns they came with; `run` stores every stage's result and reads it back for
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("record.*")
 
 
+_PART_FILE = r"part-(\d+)-.*-c(\d+)\."
+
+
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """A stored copy of the documents (`record`) with a key for every row, as doc_ids may repeat or be null."""
-    return stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("record")),
-                 "keyed-documents")
+    """The documents (`record`) with a key for every row, as doc_ids may repeat or be null.
+
+    A row's key is its place in the stored files: the numbers in the file's name and the row's
+    number in the file. Documents that Spark hasn't stored as one table are stored first.
+    """
+    names = [path.rsplit("/", 1)[-1] for path in docs.inputFiles()]
+    numbers = {found.groups() for name in names if (found := re.match(_PART_FILE, name))}
+    if not names or len(numbers) < len(names):
+        docs = stage(docs, "documents")
+    part, piece = (F.regexp_extract("_metadata.file_name", _PART_FILE, i).cast("long") for i in (1, 2))
+    row = F.shiftleft(part, 40).bitwiseOR(F.shiftleft(piece, 32)).bitwiseOR(F.col("_metadata.row_index"))
+    return docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"))
 
 
 def _texts(keyed: DataFrame) -> DataFrame:
