@@ -118,6 +118,18 @@ def test_mix_meets_the_targets_of_every_source(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_every_source_comes_near_its_target_whatever_the_sizes(spark):
+    rng = random.Random(8)
+    for sizes in [[570, 300, 70, 560, 150, 440], *([rng.randint(1, 900) for _ in range(7)] for _ in range(3))]:
+        rows = [(i * 1000 + n, "w " * min(10, size - 10 * n), "en", f"s{i}", 0, "", "", 0)
+                for i, size in enumerate(sizes) for n in range(-(-size // 10))]
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA))
+        got = mixed.groupBy("record.source").agg(F.sum("taken").alias("taken"), F.min("target").alias("target")).collect()
+        target = _targets({f"s{i}": size for i, size in enumerate(sizes)}, 1.5, 2.0)
+        for r in got:
+            assert r.target == pytest.approx(target[r.source]) and abs(r.taken - r.target) <= 4, (sizes, r)
+
+
 def _shingles(text: str | None) -> frozenset:
     words = SPACED.findall((text or "").translate(LOWER))
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()

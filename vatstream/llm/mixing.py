@@ -69,9 +69,10 @@ def budget_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     `rows` has source, size and place (the hash). Adds to `targets`: epochs (whole passes over
     the source), edge (hash prefix of the boundary), rest (words left for it) and edge_size.
     """
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    found = stage(targets.withColumn("epochs", epochs.cast("long"))
-                  .withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+    # In whole words, so the rest is always less than the source and some document crosses it.
+    rest = F.coalesce(F.try_mod(F.floor("target"), F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.try_divide(F.floor("target") - rest, F.col("source_size")), F.lit(0))
+    found = stage(targets.withColumns({"epochs": epochs.cast("long"), "rest": rest.cast("long")})
                   .withColumn("edge", F.lit(0).cast("long"))
                   .withColumn("edge_size", F.col("source_size")), "mix-targets")
     for level in range(LEVELS):
