@@ -29,8 +29,8 @@ from vatstream.session import read_table
 SHINGLE = 5
 FREQUENT = 32  # documents; shingles in more come last in the order
 PIVOT_ROUNDS = 3
-FLUSH = 4_000_000  # shingles that a task holds before it passes them on
-BUCKET_ENTRIES = 4_000_000
+FLUSH = 2_000_000  # shingles that a task holds before it passes them on
+BUCKET_ENTRIES = 2_000_000
 
 
 def shingle_sets(block: Words) -> Iterator[np.ndarray]:
