@@ -14,8 +14,8 @@ from tests.conftest import duck
 from vatstream.operators.sequence import running_count
 from vatstream.plans import history, scoring
 from vatstream.schemas import MEASUREMENT_COLUMNS, MEASUREMENT_KEYS, PROCESS_COLUMNS
-from vatstream.session import read_table
-from vatstream.sources.history import HISTORY_LABELS, parse_history
+from vatstream.session import new_work_dir, read_table
+from vatstream.sources.history import HISTORY_LABELS, RecordedRuns, parse_history, read_history_files
 
 
 def brute_history(lines):
@@ -179,3 +179,36 @@ def test_file_without_header_keeps_rows(spark):
     rows = sorted(parse_history(lines).collect(), key=lambda r: r.row_no)
     assert [r.row_no for r in rows] == [1, 2]
     assert all(r.time_h is None and r.Aeration_rate is None for r in rows)
+
+
+def test_split_files_give_the_rows_of_whole_ones(spark, odd, tmp_path):
+    lines = read_table(spark, odd, "history_lines").collect()
+    files: dict[str, list] = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    made = {**{name: "".join(line + "\n" for _, line in sorted(rows)) for name, rows in files.items()},
+            "made up+1 %.csv": "\n".join(["Time (h),Temperature (K)", "0.2,3", "", "0.4,"]), "empty.csv": ""}
+    names = sorted(made)
+    table = RecordedRuns(new_work_dir(spark, "test-recorded"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # many splits for each file
+    try:
+        for some in (names[::2], names, names):
+            for name in some:
+                path = tmp_path / "runs" / name
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_text(made[name], newline="")
+            new = table.add_folder(spark, str(tmp_path / "runs"))
+        assert new == 0
+        read = read_history_files(spark, str(tmp_path / "runs"))
+        assert sorted((r.file_name, r.line_no, r.line) for r in read.collect()) == sorted(
+            (name, i, line) for name, text in made.items() for i, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.file_name for r in table.files(spark).collect()) == [n for n in names if made[n]]
+    got = table.read(spark)
+    want = history.history_scan(spark, odd)
+    assert got.columns == want.columns
+    known = got.where(F.col("file_name").isin(*files))
+    assert sorted(map(str, known.collect())) == sorted(map(str, want.collect()))
+    assert [(r.row_no, r.time_h) for r in got.where("file_name like 'made%'").orderBy("row_no").collect()] == [(1, 0.2), (2, 0.4)]

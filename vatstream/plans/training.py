@@ -8,6 +8,9 @@ prediction.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +95,7 @@ def train_spectrum_trees(spark: SparkSession, base: str, out: str | None = None,
     from pyspark.ml.regression import GBTRegressor
 
     df = read_table(spark, base, "spectrum_results")
-    not_flat = ~scoring._and([F.col(c) == F.lit(0.0) for c in band_columns_names()])
+    not_flat = ~reduce(and_, [F.col(c) == F.lit(0.0) for c in band_columns_names()])
     labelled = df.where(not_flat & F.col("prediction").isNotNull()).withColumn("_test", held_out(F.col("BatchID")))
     with_deriv = labelled.withColumn("_d", scoring.spectrum_derivative(band_columns()))
     train = with_deriv.where(~F.col("_test"))

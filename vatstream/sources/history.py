@@ -12,11 +12,17 @@ files whose columns come in another order, or lack some, still land correctly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vatstream.operators.sequence import running_count
 from vatstream.schemas import MEASUREMENT_COLUMNS, MEASUREMENT_KEYS
+from vatstream.session import new_work_dir
+from vatstream.sources.versions import VersionLog
 
 TIME_LABEL = "Time (h)"
 HISTORY_LABELS = [TIME_LABEL, *MEASUREMENT_KEYS]
@@ -90,15 +96,75 @@ def parse_history(lines: DataFrame, block_size: int | None = None) -> DataFrame:
     )
 
 
-def read_history_files(spark, path: str) -> DataFrame:
-    """Read recorded CSV files as (file_name, line_no, line) without collecting anything.
+def _path_within(path: Column, folder: str) -> Column:
+    """A file's path below the folder, decoded; both may have a scheme and host in front."""
+    host = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(decoded, host, ""), len(re.sub(host, "", folder).rstrip("/")) + 2, 1 << 30)
+
+
+def read_history_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """The lines of recorded CSV files below a folder as (file_name, line_no, line).
 
-    Each file is read whole by one task (`wholetext`), split into lines there and
-    numbered in order, so line numbers follow the file even when Spark would split
-    a plain text read across tasks.
+    Spark cuts large files into splits that any task may read, and no split knows how many lines
+    come before it. The lines are stored once, split by split; the numbers of lines of a file's
+    earlier splits then add up to where each begins. `files` are paths to read, all by default.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("file_name"), F.col("value")
-    )
-    lines = raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    lines = reader.text(files if files is not None else folder).select(
+        _path_within(F.col("_metadata.file_path"), folder).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+    path = new_work_dir(spark, "history-lines")
+    lines.write.parquet(path)
+    stored = spark.read.schema(lines.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("row"))
+    piece = ["file_name", "split", "part"]  # a split's lines lie side by side in one part file
+    before = Window.partitionBy("file_name").orderBy("split", "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (stored.groupBy(*piece).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    return stored.join(starts, piece).select(
+        "file_name", (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "line")
+
+
+class RecordedRuns:
+    """A table of readings imported from recorded CSV files, each file once.
+
+    Every import stores the rows and names of the files that are new, then commits them together,
+    so a file's rows are all there or none. Files are known by their path below the folder; one
+    that changes after its import isn't read again, and an empty one counts once it has lines.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path.rstrip("/")
+        self.log = VersionLog(f"{self.path}/versions")
+
+    def _table(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        imports = (self.log.latest(spark) or {"imports": []})["imports"]
+        if not imports:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[f"{self.path}/{one}/{name}" for one in imports])
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The names of all imported files."""
+        return self._table(spark, "files", T.StructType([T.StructField("file_name", T.StringType())]))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All imported readings: file_name, row_no, time_h and the 35 measurements."""
+        fields = [("file_name", T.StringType()), ("row_no", T.IntegerType()), *((c, T.DoubleType()) for c in HISTORY_COLUMNS)]
+        return self._table(spark, "rows", T.StructType([T.StructField(*f) for f in fields]))
+
+    def add_folder(self, spark: SparkSession, folder: str) -> int:
+        """Import the CSV files below a folder that haven't been yet; returns their number."""
+        found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.csv").load(folder))
+        named = found.select("path", _path_within(F.col("_metadata.file_path"), folder).alias("file_name"))
+        fresh = named.join(self.files(spark), "file_name", "left_anti").collect()  # names, as Spark's own listing holds
+        if not fresh:
+            return 0
+        before, name = self.log.latest(spark), uuid.uuid4().hex
+        lines = read_history_files(spark, folder, [r.path for r in fresh])
+        parse_history(lines).write.parquet(f"{self.path}/{name}/rows")
+        spark.createDataFrame([(r.file_name,) for r in fresh], "file_name string").write.parquet(f"{self.path}/{name}/files")
+        self.log.commit(spark, before["version"] + 1 if before else 0,
+                        {"imports": [*(before["imports"] if before else []), name]})
+        return len(fresh)
