@@ -19,7 +19,7 @@ from vatstream.plans.scoring import process_network, spectrum_model
 from vatstream.schemas import POSITION_COLUMNS
 from vatstream.session import new_work_dir, read_table
 from vatstream.sources.topics import topic_stream
-from vatstream.streaming import jobs, panels
+from vatstream.streaming import jobs, matching, panels
 from vatstream.streaming.merged import MergedTable
 from vatstream.streaming.sinks import IdempotentAppend
 
@@ -185,6 +185,19 @@ def live_newest_process_values(spark: SparkSession, sf_dir: str, k: int = 1000)
     return newest.read(spark).select(*panels.NEWEST_COLUMNS)
 
 
+def spectrum_reading_match_job(spark: SparkSession, sf_dir: str, max_age: int = 12 * 3600) -> DataFrame:
+    """Each scored spectrum with the newest process reading of its batch, while both streams run."""
+    process, spectra = _dirs(spark, "match-readings"), _dirs(spark, "match-spectra")
+    stage(read_table(spark, sf_dir, "process_messages"), process["landing"])
+    stage(read_table(spark, sf_dir, "spectrum_messages"), spectra["landing"])
+    rows = matching.spectrum_matches(
+        jobs.score_spectrum_records(_stream(spark, spectra["landing"]), spectrum_model(spark, sf_dir)),
+        jobs.score_process_records(_stream(spark, process["landing"]), process_network(spark, sf_dir)), max_age)
+    matches = MergedTable(spectra["out"], matching.merge_matches)
+    jobs.run_to_end(jobs.start_merging(rows, matches, spectra["checkpoint"], jobs.DRAIN))
+    return matches.read(spark).select(*matching.MATCH_COLUMNS)
+
+
 def streaming_message_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     d = _dirs(spark, "stream-dedup")
     first, rest = halves(read_table(spark, sf_dir, "process_messages"))
