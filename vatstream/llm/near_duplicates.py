@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatstream.llm.components import connected_components
-from vatstream.llm.staging import in_bitmap, membership_bitmap, stage
+from vatstream.llm.staging import in_bitmap, keep_batches_small, membership_bitmap, stage
 from vatstream.llm.text import SPACED, Words, mix, shingles, text_blocks
 from vatstream.session import read_table
 
@@ -353,6 +353,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets are one class, compared once, however many there are. A null doc_id never names a group
     that has another. Columns other than doc_id and text are not read.
     """
+    keep_batches_small(docs.sparkSession)
     sets = stage(document_sets(docs), "document-sets")
     links = similar_sets(docs, sets)
     component = stage(connected_components(links), "set-components")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatstream.session import new_work_dir
@@ -22,6 +22,15 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_batches_small(spark: SparkSession, megabytes: int = 8) -> None:
+    """Hand rows to Python in batches of at most so many MB from now on in this session.
+
+    By default up to 64 MB go at once. Every task of an executor holds a batch several times, in
+    the JVM's buffers and in Python, and neither gives such memory back to the machine.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
+
+
 def membership_bitmap(keys: DataFrame, key: Column, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap with the cell of every 64-bit key set, for filtering rows before a join.
 
