@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatstream.llm import decontamination, language, mixing, near_duplicates, packing
-from vatstream.llm.staging import stage
+from vatstream.llm.staging import keep_batches_small, stage
 from vatstream.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without text or letters, and
     those unlike all labelled texts, as encoded data and other languages are."""
+    keep_batches_small(spark)
     found = language.identify_languages(docs, language.fit_languages(docs), reject=True)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("record.*")
 
