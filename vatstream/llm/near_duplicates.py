@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatstream.llm.components import connected_components
-from vatstream.llm.staging import in_bitmap, keep_batches_small, membership_bitmap, stage
+from vatstream.llm.staging import in_bitmap, keep_batches_small, membership_bitmap, release_shuffles, stage
 from vatstream.llm.text import SPACED, Words, mix, shingles, text_blocks
 from vatstream.session import read_table
 
@@ -276,8 +276,11 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingle_count // BUCKET_ENTRIES)
     bits = (parts - 1).bit_length()
     frequent = membership_bitmap(stage(frequent_shingles(docs, bits), "frequent-shingles"), F.col("shingle"))
+    release_shuffles(spark)
     entries = stage(index_lists(docs, frequent, bits), "index-lists")
+    release_shuffles(spark)
     sets = stage(_sets_of(docs, entries.select("node")), "shingle-sets")
+    release_shuffles(spark)
     done = typical = None
     links = spark.createDataFrame([], "a long, b long")
     entries = entries.withColumn("component", F.col("node"))

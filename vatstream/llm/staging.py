@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,15 @@ def keep_batches_small(spark: SparkSession, megabytes: int = 8) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that stored tables have made useless.
+
+    It does so when the driver's JVM collects garbage, which may come long after disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def membership_bitmap(keys: DataFrame, key: Column, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap with the cell of every 64-bit key set, for filtering rows before a join.
 
