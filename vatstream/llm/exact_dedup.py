@@ -1,10 +1,10 @@
-"""Exact deduplication with counting quotient filters and byte verification.
+"""Exact deduplication with merged fingerprint counts and byte verification.
 
-Every partition counts its texts' 64-bit fingerprints in a counting quotient filter: the
-high bits (quotient) name a block, the low bits (remainder) are kept sorted with a count
-each. Filters of different partitions merge block by block by merging their sorted
-remainders, so nothing is lost and a text copied a million times is one counter per
-partition. Only texts whose fingerprint was counted more than once are compared byte by byte.
+Every partition counts its texts' 64-bit fingerprints. The high bits name a block; each block
+is a sorted array of fingerprints with a count each. Blocks of different partitions merge like
+those of a counting quotient filter, by merging sorted arrays, so nothing is lost and a text
+copied a million times is one counter per partition. Only texts whose fingerprint was counted
+more than once are compared byte by byte.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Documents are sets of shingles. Sets with a similarity of 3/4 share a shingle am
 quarter of each, in any fixed order, so only that prefix enters the index. Frequent shingles
 come last in the order. Two relations between sets save most of the remaining work:
 
-- Index lists are kept by size and position. Where sizes or positions rule a match out, a
-  whole block of the list is skipped.
+- Index lists are sorted by size and cut where neighbours are too far apart to match. Within a
+  part, the shingle's positions rule out single pairs.
 - Sets in one list are mostly copies of each other. All are compared with one pivot first.
   Those that match it have their answer, as only groups are wanted; for the others, their
   overlaps with the pivot bound their overlap with each other, and only pairs that this
