@@ -30,6 +30,15 @@ def _all_stars(edges: DataFrame) -> bool:
         "low < high").isEmpty()
 
 
+def shrink_components(edges: DataFrame) -> DataFrame:
+    """One large and one small star: fewer steps lead from any node to its component's smallest.
+
+    The edges returned, from a node `a` to a smaller one `b`, connect what `edges` connects. Nodes
+    that share a `b` are of one component, though not all of a component need share one yet.
+    """
+    return stage(_star(stage(_star(edges, larger=True), "component-edges"), larger=False), "component-edges")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge: (node, component), the smallest node's id.
 
@@ -40,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(edges.select("a", "b").filter("a <> b"), "component-edges")
     while True:
-        edges = stage(_star(stage(_star(edges, larger=True), "component-edges"), larger=False), "component-edges")
+        edges = shrink_components(edges)
         if _all_stars(edges):
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

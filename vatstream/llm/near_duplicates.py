@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatstream.llm.components import connected_components
+from vatstream.llm.components import connected_components, shrink_components
 from vatstream.llm.staging import in_bitmap, keep_batches_small, membership_bitmap, release_shuffles, stage
 from vatstream.llm.text import SPACED, Words, mix, shingles, text_blocks
 from vatstream.session import read_table
@@ -261,12 +261,12 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """List entries with their component, of lists that still hold more than one."""
-    component = connected_components(links)
+    """List entries with what is known of their component, of lists that may hold more than one."""
+    component = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     entries = stage(entries.drop("component").join(component, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")), "list-components")
-    several = stage(entries.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .filter("low < high").select("list"), "open-lists")
+    several = (entries.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("list"))
     return stage(entries.join(several, "list", "left_semi"), "open-entries")
 
 
@@ -297,10 +297,10 @@ def similar_sets(docs: DataFrame, shingle_count: int) -> DataFrame:
         pairs = (entries.select("list", F.struct("node", "n", "pos", "component").alias("entry")).join(pivot, "list")
                  .filter("entry.component <> pivot.component").filter(_possible("entry", "pivot"))
                  .select(*_pair("entry", "pivot")).distinct())
-        pairs = stage(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"), "pivot-pairs")
+        pairs = pairs if done is None else pairs.join(done, ["a", "b"], "left_anti")
         found = stage(_compare(pairs, sets), "pivot-overlaps")
         done = found if done is None else done.union(found)
-        links = links.union(found.filter("linked").select("a", "b"))
+        links = shrink_components(links.union(found.filter("linked").select("a", "b")))
         entries = _open_entries(entries, links)
     return links.union(_remaining_links(entries, typical, done, sets))
 
@@ -328,7 +328,7 @@ def _remaining_links(entries: DataFrame, pivot: DataFrame, done: DataFrame, sets
     pairs = (one.join(one.withColumnRenamed("x", "y"), "list").filter("x.component < y.component")
              .filter(_possible("x", "y") & (~bounded | (7 * most >= 3 * (F.col("x.n") + F.col("y.n")))))
              .select(*_pair("x", "y")).distinct().join(known, ["a", "b"], "left_anti"))
-    return stage(_compare(stage(pairs, "open-pairs"), sets), "open-overlaps").filter("linked").select("a", "b")
+    return stage(_compare(pairs, sets), "open-overlaps").filter("linked").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -344,12 +344,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stage(document_sets(docs), "document-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     links = similar_sets(docs, total)
-    component = stage(connected_components(links), "set-components")
+    component = connected_components(links)
     nodes = stage(sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
                   .join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
                   .withColumn("component", F.coalesce("component", "set_key")), "set-classes")
     least = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stage(nodes.join(stage(least, "component-names"), "component").select("set_key", "component_id"), "set-names")
+    named = nodes.join(least, "component").select("set_key", "component_id")
     return (sets.join(named, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
