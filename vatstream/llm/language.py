@@ -48,7 +48,9 @@ def trigram_counts(block: Words) -> np.ndarray:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.sqrt((x * x).sum(axis=-1, keepdims=True)), 1e-12)
+    """The rows of `x`, scaled in place to length 1."""
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
+    return x
 
 
 @dataclass
@@ -63,11 +65,13 @@ class LanguageModel:
     limits: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(np.log1p(counts) * self.idf)
+        found = np.log1p(counts)
+        found *= self.idf
+        return _unit(found)
 
-    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per text: the centroid's index and the cosine."""
-        cosine = self.vectors(counts) @ self.centroids.T
+        cosine = vectors @ self.centroids.T
         best = cosine.argmax(axis=1)
         return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
 
@@ -95,14 +99,14 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn centroids from (text, lang) rows; rows without a language or text are left out.
 
-    Reads about `sample_rows` texts, as many of each language, chosen by a hash of the text;
-    only their trigram counts reach the driver.
+    Reads about `sample_rows` different texts, as many of each language, chosen by a hash of the
+    text; copies count once, and only their trigram counts reach the driver.
     """
     rows = labelled.select("text", "lang").filter("lang is not null and text is not null")
-    sizes = stage(rows.groupBy("lang").agg(F.count("*").alias("rows")), "language-sizes")
+    sizes = stage(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")), "language-sizes")
     languages = max(sizes.count(), 1)
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(3), "text"), 11) / F.lit(float(1 << 53))
-    sample = rows.join(sizes, "lang").filter(chance * F.col("rows") < sample_rows / languages)
+    sample = rows.join(sizes, "lang").filter(chance * F.col("texts") < sample_rows / languages)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,25 +116,29 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
                     [batch["lang"].slice(a, b - a), pa.array([x.tobytes() for x in counts], pa.binary())],
                     ["lang", "counts"])
 
-    found = (sample.select("lang", "text").mapInArrow(count, "lang string, counts binary")
+    found = (sample.select("lang", "text").distinct().mapInArrow(count, "lang string, counts binary")
              .limit(2 * sample_rows).toArrow())
     names = np.array(found["lang"].to_pylist(), dtype=object)
     raw = found["counts"].to_pylist()
+    del found  # every copy of the counts takes tens of megabytes
     order = sorted(range(len(raw)), key=lambda i: (names[i], raw[i]))  # independent of task order
     names = names[order]
     counts = np.array([np.frombuffer(raw[i], dtype=np.uint16) for i in order], dtype=np.float32).reshape(-1, CELLS)
+    del raw
+    fullness, lettered = _fullness(counts), counts.any(axis=1)
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     model = LanguageModel(sorted(set(names)), np.zeros(0, dtype=np.int64), np.zeros((0, CELLS), np.float32), idf,
                           np.zeros(0))
     vectors = model.vectors(counts)
+    del counts
     parts = [_clusters(vectors[names == name], CENTROIDS) for name in model.languages]
     if parts:
         model.centroids = np.concatenate(parts)
         model.owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        best, cosine = model.nearest(counts)
-        own = (np.array(model.languages, dtype=object)[model.owner[best]] == names) & (counts.sum(axis=1) > 0)
+        best, cosine = model.nearest(vectors)
+        own = (np.array(model.languages, dtype=object)[model.owner[best]] == names) & lettered
         lowest = np.ones(len(model.owner))
-        np.minimum.at(lowest, best[own], (cosine / _fullness(counts))[own])
+        np.minimum.at(lowest, best[own], (cosine / fullness)[own])
         # A centroid that no text is nearest to has the limit of the strictest other one.
         model.limits = MARGIN * np.where(lowest < 1, lowest, lowest[lowest < 1].max(initial=0))
     return model
@@ -156,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = Fal
             for a, b, block in text_blocks(pc.utf8_lower(column), ALPHANUMERIC):
                 if len(model.centroids):
                     counts = trigram_counts(block)
-                    at, cosine = model.nearest(counts)
+                    at, cosine = model.nearest(model.vectors(counts))
                     letters = np.add.reduceat(_LETTERS[block.data], block.offsets[:-1], dtype=np.int64) > 0
                     for i in np.flatnonzero(letters):  # bytes beyond ASCII may be no letters
                         text = block.data[block.offsets[i]:block.offsets[i + 1]]
