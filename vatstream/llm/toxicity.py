@@ -3,8 +3,9 @@
 A word is the bag of its character n-grams. Every n-gram has an embedding, a bag the average
 of its n-grams' embeddings, and a linear softmax turns the average into a probability.
 Embeddings and softmax are trained together. A misspelt or inflected insult that was never
-seen shares most n-grams with those that were. A document is as toxic as its most toxic word:
-averaging over a long document would hide a single insult.
+seen shares most n-grams with those that were. A document's evidence adds up over its different
+words, so several mildly toxic ones count as much as a plain insult. Words with weak log-odds,
+which are nearly all of a long text, are left out of the sum: averaged in, they would hide the others.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ CELL_BITS = 18
 WIDTH = 4
 SAMPLE_ROWS = 4000
 THRESHOLD = 0.7
-DECAY = 0.5
-FOLDS = 2
+DECAY = 1.0
+FOLDS = 3
+LEAST_ODDS = (1.0, 1.5, 2.0, 3.0)  # from which a word may count as evidence; taught by few texts, weak ones are noise
 
 
 def _gram_cells(data: np.ndarray, size: int) -> np.ndarray:
@@ -69,26 +71,28 @@ def word_scores(block: Words, gram_scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """The softmax's log-odds for every n-gram, and the calibration of a document's highest."""
+    """The softmax's log-odds for every n-gram, and the calibration of a document's evidence."""
 
     gram_scores: np.ndarray
     bias: float
+    least: float = LEAST_ODDS[0]
     slope: float = 1.0
+    length_slope: float = 0.0
     shift: float = 0.0
 
-    def highest(self, block: Words) -> np.ndarray:
-        """Per text: the log-odds of its most toxic word; the softmax's bias if it has none."""
-        scores = word_scores(block, self.gram_scores)
-        out = np.full(len(block.offsets) - 1, -np.inf)
-        full = np.flatnonzero(block.counts)
-        if len(full):
-            out[full] = np.maximum.reduceat(scores, block.first[full])
-            return np.where(np.isfinite(out), out, scores.min()) + self.bias
-        return np.full(len(out), self.bias)
+    def evidence(self, block: Words) -> np.ndarray:
+        """Per text: the log-odds beyond `least`, added up over its different words, and the
+        number of these words, both on a logarithmic scale."""
+        texts = len(block.offsets) - 1
+        row = np.repeat(np.arange(texts), block.counts)
+        _, once = np.unique(block.hashes() ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+        strong = np.maximum(word_scores(block, self.gram_scores)[once] + self.bias - self.least, 0)
+        return np.log1p(np.stack([np.bincount(row[once], weights=strong, minlength=texts),
+                                  np.bincount(row[once], minlength=texts)], axis=1))
 
     def probability(self, block: Words) -> np.ndarray:
-        odds = np.clip(self.slope * self.highest(block) + self.shift, -30, 30)
-        return np.where(block.counts > 0, 1 / (1 + np.exp(-odds)), 0.0)
+        odds = self.evidence(block) @ np.array([self.slope, self.length_slope]) + self.shift
+        return np.where(block.counts > 0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
 
 
 def _fit_bags(cells: np.ndarray, starts: np.ndarray, toxic: np.ndarray, clean: np.ndarray,
@@ -175,7 +179,9 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     parts is scored by a model of the others. Without texts of both classes in every part, all
     texts score like the one class there is.
     """
-    fold = np.arange(len(labels)) % FOLDS
+    fold = np.zeros(len(labels), dtype=int)
+    for mark in (0, 1):  # either class is dealt out evenly
+        fold[labels == mark] = np.arange((labels == mark).sum()) % FOLDS
     parts = []
     for k in range(FOLDS):
         found = [(w, labels[fold == k][a:b].astype(float)) for a, b, w in
@@ -184,28 +190,34 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     marks = [np.concatenate([m for _, m in p]) if p else np.zeros(0) for p in parts]
     if any(len(set(m)) < 2 for m in marks):
         odds = 30.0 if len(labels) and labels.mean() == 1 else -30.0
-        return ToxicityModel(np.zeros(1 << CELL_BITS, dtype=np.float32), 0.0, 0.0, odds)
-    highest = []
+        return ToxicityModel(np.zeros(1 << CELL_BITS, dtype=np.float32), 0.0, slope=0.0, shift=odds)
+    evidence: dict[float, list[np.ndarray]] = {least: [] for least in LEAST_ODDS}
     for k in range(FOLDS):
         others = [x for j in range(FOLDS) if j != k for x in parts[j]]
         model = _fit_words([w for w, _ in others], [m for _, m in others])
-        highest += [model.highest(w) for w, _ in parts[k]]
+        for model.least, found in evidence.items():
+            found += [model.evidence(w) for w, _ in parts[k]]
     everything = [x for part in parts for x in part]
     model = _fit_words([w for w, _ in everything], [m for _, m in everything])
-    model.slope, model.shift = _calibrate(np.concatenate(highest), np.concatenate(marks))
+    fits = {least: _calibrate(np.concatenate(found), np.concatenate(marks)) for least, found in evidence.items()}
+    model.least = min(fits, key=lambda least: fits[least][1])
+    model.slope, model.length_slope, model.shift = fits[model.least][0]
     return model
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Logistic fit of the label to the highest log-odds, by Newton's method."""
-    centre, scale = x.mean(), x.std() + 1e-6
-    features = np.stack([(x - centre) / scale, np.ones_like(x)], axis=1)
-    w = np.zeros(2)
+def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic fit of the label to columns of `x`, by Newton's method: their slopes,
+    then the shift. Also returns how badly it fits."""
+    centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
+    features = np.column_stack([(x - centre) / scale, np.ones(len(x))])
+    w = np.zeros(features.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
-        hessian = (features * (p * (1 - p))[:, None]).T @ features + 1e-3 * np.eye(2)
+        hessian = (features.T * (p * (1 - p))) @ features + 1e-3 * np.eye(len(w))
         w += np.linalg.solve(hessian, features.T @ (y - p) - 1e-3 * w)
-    return w[0] / scale, w[1] - w[0] * centre / scale
+    slopes = w[:-1] / scale
+    loss = np.logaddexp(0, np.where(y > 0, -1, 1) * (features @ w)).mean()
+    return np.append(slopes, w[-1] - slopes @ centre), float(loss)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> pa.Table:
