@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from vatstream.llm import (decontamination, exact_dedup, language, licences, mixing, near_duplicates, packing, shards,
                            toxicity, warc)
+from vatstream.llm.text import text_blocks
 from vatstream.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, place string, size string, bucket int"
@@ -272,6 +273,33 @@ def test_unseen_forms_of_insults_are_found(spark, empty):
     assert toxicity.fit_toxicity(pa.array([], pa.string()), np.array([])).slope == 0
 
 
+def test_several_mildly_toxic_words_add_up():
+    """The texts are made up: clean ones may have one word of a kind, toxic ones have four."""
+    rng = random.Random(8)
+    texts, labels = [], []
+    for i in range(900):
+        words = _prose(rng, 60).split(" ")
+        for at in rng.sample(range(60), (4, 1, 0)[i % 3]):
+            words[at] = "vexil" + rng.choice(["ta", "ro", "mu", "ne", "sy", "ga"])
+        texts.append(" ".join(words))
+        labels.append(int(i % 3 == 0))
+    model = toxicity.fit_toxicity(pa.array(texts[:600]), np.array(labels[:600]))
+    found = np.concatenate([model.probability(block) for _, _, block in
+                            text_blocks(pa.array(texts[600:]), toxicity.ALPHANUMERIC)]) >= toxicity.THRESHOLD
+    assert (found == np.array(labels[600:])).mean() >= 0.95
+
+
+def test_copies_of_a_text_teach_languages_once(spark):
+    """The texts are made up. Most rows are copies of one, which must not crowd out the others."""
+    rng = random.Random(9)
+    other = [(_prose(rng, 30, stems), lang) for lang, stems in (("x", "ab cd ef gh"), ("y", "ij kl mn op")) for _ in range(80)]
+    table = spark.createDataFrame([("qu rs tu vw", "x")] * 4000 + other, "text string, lang string")
+    model = language.fit_languages(table, sample_rows=400)
+    tested = spark.createDataFrame(other, "text string, lang string")
+    got = language.identify_languages(tested, model).select("record.lang", "lang_pred").collect()
+    assert len(got) == 160 and all(r.lang == r.lang_pred for r in got)
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark, docs):
     """The texts around the notices are made up."""
     model = licences.fit_licences(docs)
