@@ -7,9 +7,11 @@ import json
 import math
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import duck, rows_equal
+from vatstream.functions import decode
 from vatstream.plans import messages
 from vatstream.schemas import CHANNEL_KEYS, PROCESS_FIELDS, PROCESS_TEXT_KEYS, PROCESS_TIME_KEY
 from vatstream.session import read_table
@@ -302,3 +304,10 @@ def test_batch_scan_coverage(spark, odd):
         finite = [s for s in scans if not math.isnan(s)]
         if scans and finite and len(finite) == len(scans):
             assert r.first_scan == min(finite) and r.last_scan == max(finite)
+
+
+def test_spectra_are_decoded_a_few_at_a_time():
+    values = pa.array([b'{"2400": 1.5}', None, b"[]"] * 500)
+    pieces = list(decode.spectrum_decoder(["2400"]).func(iter([values, values[:0], values[:1]])))
+    assert max(map(len, pieces)) <= decode.MESSAGES_AT_ONCE
+    assert [x["channels"] for p in pieces for x in p.to_pylist()] == [[1.5], None, None] * 500 + [[1.5]]

@@ -22,8 +22,10 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,6 +135,14 @@ SPECTRUM_STRUCT = T.StructType(
     ]
 )
 
+SPECTRUM_ARROW = pa.struct([
+    ("is_object", pa.bool_()), ("time_text", pa.string()), ("Cust", pa.string()), ("Project_ID", pa.string()),
+    ("BatchID", pa.int64()), ("Scan", pa.int64()), ("channels", pa.list_(pa.float64())),
+    ("channels_present", pa.int32()),
+])
+
+MESSAGES_AT_ONCE = 64
+
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 
 
@@ -195,6 +205,17 @@ def decode_spectrum_value(raw: bytes | None, keys: list[str]) -> dict | None:
     }
 
 
+def message_slices(columns: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
+    """The messages of a column, a few at a time.
+
+    Spark hands over thousands at once. Decoded, each is thousands of Python numbers, so a worker
+    that turns every slice into Arrow data before the next needs no more memory for a large topic.
+    """
+    for column in columns:
+        for start in range(0, len(column), MESSAGES_AT_ONCE):
+            yield column.slice(start, MESSAGES_AT_ONCE).to_pylist()
+
+
 def spectrum_decoder(keys: list[str] | None = None):
     """An Arrow UDF: value bytes -> struct of decoded identity, channel array and key count.
 
@@ -202,20 +223,10 @@ def spectrum_decoder(keys: list[str] | None = None):
     """
     channel_keys = list(CHANNEL_KEYS if keys is None else keys)
 
-    @F.pandas_udf(SPECTRUM_STRUCT)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_spectrum_value(v, channel_keys) for v in values]
-        cols = {name: [r[name] for r in rows] for name in SPECTRUM_STRUCT.fieldNames()}
-        return pd.DataFrame({
-            "is_object": pd.Series(cols["is_object"], dtype=bool),
-            "time_text": pd.Series(cols["time_text"], dtype=object),
-            "Cust": pd.Series(cols["Cust"], dtype=object),
-            "Project_ID": pd.Series(cols["Project_ID"], dtype=object),
-            "BatchID": pd.Series(cols["BatchID"], dtype="Int64"),
-            "Scan": pd.Series(cols["Scan"], dtype="Int64"),
-            "channels": pd.Series(cols["channels"], dtype=object),
-            "channels_present": pd.Series(cols["channels_present"], dtype="Int32"),
-        })
+    @F.arrow_udf(SPECTRUM_STRUCT)
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in message_slices(columns):
+            yield pa.array([decode_spectrum_value(v, channel_keys) for v in values], SPECTRUM_ARROW)
 
     return decode
 
