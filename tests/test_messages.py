@@ -311,3 +311,9 @@ def test_spectra_are_decoded_a_few_at_a_time():
     pieces = list(decode.spectrum_decoder(["2400"]).func(iter([values, values[:0], values[:1]])))
     assert max(map(len, pieces)) <= decode.MESSAGES_AT_ONCE
     assert [x["channels"] for p in pieces for x in p.to_pylist()] == [[1.5], None, None] * 500 + [[1.5]]
+
+
+def test_decoded_channels_tell_nan_from_null(spark):
+    df = spark.createDataFrame([(b'{"2400": NaN, "2399": null, "2398": 1}',)], "value binary")
+    nan, *others = decode.decode_spectrum(df, keys=["2400", "2399", "2398"]).first().channels
+    assert math.isnan(nan) and others == [None, 1.0]
