@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from vatstream.functions import features as feat
+from vatstream.functions.decode import MESSAGES_AT_ONCE
 from vatstream.operators import scoring
 from vatstream.operators.models import load_process_network, load_spectrum_model
 from vatstream.plans import scoring as plans
@@ -216,3 +218,16 @@ def test_remote_scoring_matches_network_and_survives_failures(spark, sf001):
 
     rows = plans.remote_model_scoring(spark, sf001, make_predictor=failing).collect()
     assert all(r.prediction == 0.0 and r.score_ok is False for r in rows)
+
+
+def test_spectrum_messages_are_scored_a_few_at_a_time(spark, sf001):
+    keys = [str(c) for c in range(1300, 1050, -1)]
+    score = scoring.spectrum_message_udf(plans.spectrum_model(spark, sf001), keys, fallback=None).func
+    values = pa.array([b'{"1300": 2.5, "Scan": 3}', None, b'{"1299": Infinity}'] * 100)
+    pieces = list(score(iter([values])))
+    assert max(map(len, pieces)) <= MESSAGES_AT_ONCE
+    rows = [x for p in pieces for x in p.to_pylist()]
+    assert rows == rows[:3] * 100
+    assert [(x["is_object"], x["Scan"], x["band"][0], x["score_ok"]) for x in rows[:3]] == [
+        (True, 3, 2.5, True), (False, 0, 0.0, True), (True, 0, 0.0, False)]
+    assert rows[0]["prediction"] is not None and rows[2]["prediction"] is None

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,10 +179,10 @@ def spectrum_message_udf(model: SpectrumModel, keys: Sequence[str], window: int
     """One Arrow UDF from raw Raman message bytes to decoded identity, band and score.
 
     Decoding, zero-filling (batch and scan 0 when missing, band values 0 when null or
-    NaN) and scoring happen in a single pass per Arrow batch, so each message crosses
-    into Python once and each task runs one Python worker.
+    NaN) and scoring happen in a single pass, a few messages at a time, so each message
+    crosses into Python once and each task runs one Python worker of steady size.
     """
-    from vatstream.functions.decode import decode_spectrum_value
+    from vatstream.functions.decode import decode_spectrum_value, message_slices
     from vatstream.functions.savgol import savgol_matrix
 
     band_keys = list(keys)
@@ -192,31 +193,27 @@ def spectrum_message_udf(model: SpectrumModel, keys: Sequence[str], window: int
     fb = np.nan if fallback is None else float(fallback)
     n = len(band_keys)
 
-    @F.pandas_udf(MESSAGE_SCORE_SCHEMA)
-    def score(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_spectrum_value(v, band_keys) for v in values]
-        y = np.zeros((len(rows), n))
-        for r_i, r in enumerate(rows):
-            if r["channels"] is not None:
-                y[r_i] = np.array([np.nan if v is None else v for v in r["channels"]], dtype=np.float64)
-        y = np.where(np.isnan(y), 0.0, y)
-        ok = np.isfinite(y).all(axis=1)
-        if len(rows):
-            z = (np.where(ok[:, None], y, 0.0) @ savgol_matrix(n, window, order, deriv).T - offset) / scale
+    @F.arrow_udf(MESSAGE_SCORE_SCHEMA)
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        derivative = savgol_matrix(n, window, order, deriv).T
+        for values in message_slices(columns):
+            rows = [decode_spectrum_value(v, band_keys) for v in values]
+            y = np.zeros((len(rows), n))
+            for r_i, r in enumerate(rows):
+                if r["channels"] is not None:
+                    y[r_i] = np.array([np.nan if v is None else v for v in r["channels"]], dtype=np.float64)
+            y = np.where(np.isnan(y), 0.0, y)
+            ok = np.isfinite(y).all(axis=1)
+            z = (np.where(ok[:, None], y, 0.0) @ derivative - offset) / scale
             pred = np.where(ok, base + _walk_trees(tables, z), fb)
-        else:
-            pred = np.zeros(0)
-        return pd.DataFrame({
-            "is_object": pd.Series([r["is_object"] for r in rows], dtype=bool),
-            "time_text": pd.Series([r["time_text"] for r in rows], dtype=object),
-            "Cust": pd.Series([r["Cust"] for r in rows], dtype=object),
-            "Project_ID": pd.Series([r["Project_ID"] for r in rows], dtype=object),
-            "BatchID": pd.Series([r["BatchID"] or 0 for r in rows], dtype="int64"),
-            "Scan": pd.Series([r["Scan"] or 0 for r in rows], dtype="int64"),
-            "band": pd.Series(list(y), dtype=object),
-            "prediction": pred,
-            "score_ok": ok,
-        })
+            yield pa.StructArray.from_arrays([
+                pa.array([r["is_object"] for r in rows], pa.bool_()),
+                *[pa.array([r[c] for r in rows], pa.string()) for c in ("time_text", "Cust", "Project_ID")],
+                *[pa.array([r[c] or 0 for r in rows], pa.int64()) for c in ("BatchID", "Scan")],
+                pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n, y.ravel()),
+                pa.array(pred, mask=np.isnan(pred)),
+                pa.array(ok),
+            ], ["is_object", "time_text", "Cust", "Project_ID", "BatchID", "Scan", "band", "prediction", "score_ok"])
 
     return score
 
