@@ -13,7 +13,7 @@ from vatstream.session import new_work_dir, read_table
 from vatstream.sources.topics import dedupe_positions, topic_stream
 from vatstream.streaming import jobs
 from vatstream.streaming.panels import LiveSums
-from vatstream.streaming.sinks import IdempotentAppend
+from vatstream.streaming.sinks import AppendWithQuarantine, IdempotentAppend
 
 
 def _dirs(spark, purpose):
@@ -180,3 +180,32 @@ def test_live_panels_equal_batch(spark, sf0001):
     live, batch = streaming.live_spectrum_prediction_mean(spark, sf0001), metrics.prediction_mean(spectra)
     assert _rows(live.withColumn("Predict", F.round("Predict", 9)), [*keys, "Predict"]) == _rows(
         batch.withColumn("Predict", F.round("Predict", 9)), [*keys, "Predict"])
+
+
+def test_more_micro_batches_take_no_more_jobs(spark, tmp_path):
+    spark.range(600).selectExpr("id % 7 as x", "cast(null as string) as y").write.parquet(
+        f"{tmp_path}/process_results.parquet")
+
+    def jobs_for(batch_rows):
+        spark.sparkContext.setJobGroup(f"batches-of-{batch_rows}", "")
+        got = streaming.microbatch_append_idempotent(spark, str(tmp_path), batch_rows)
+        assert [tuple(r) for r in got.groupBy("x").count().orderBy("x").collect()] == [
+            (x, len(range(x, 600, 7))) for x in range(7)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"batches-of-{batch_rows}"))
+
+    try:
+        assert jobs_for(20) <= jobs_for(100) + 5  # listing many folders takes a job, too
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_many_batches_at_once_equal_one_by_one(spark):
+    rows = spark.range(40).selectExpr("id", "id % 10 <> 0 as is_object", "id div 4 as batch")
+    sink = AppendWithQuarantine(new_work_dir(spark, "test-many"), ["id"], counters={"odd": F.count_if(F.expr("id % 2 = 1"))})
+    sink(rows.where("batch = 3").drop("batch"), 3)
+    sink.append_many(rows.where("batch < 6"), "batch")
+    sink.append_many(rows, "batch")
+    sink(rows.where("batch = 9").drop("batch"), 9)
+    assert sorted(r.id for r in sink.read(spark).collect()) == list(range(40))
+    assert sorted(r.id for r in sink.read_quarantine(spark).collect()) == [0, 10, 20, 30]
+    assert tuple(sink.totals(spark).first()) == (40, 20)

@@ -22,7 +22,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,7 +72,7 @@ class IdempotentAppend:
             self._newest = -1 if newest is None else newest
         return batch_id <= self._newest and not self._ledger(spark).where(F.col("batch_id") == batch_id).isEmpty()
 
-    def _write_attempt(self, df: DataFrame, target: str, batch_id: int, attempt: str) -> None:
+    def _write_attempt(self, df: DataFrame, target: str, batch_id: int | Column, attempt: str) -> None:
         df.withColumns({
             self.partition_column: F.lit(batch_id).cast("long"),
             "attempt": F.lit(attempt),
@@ -98,6 +98,32 @@ class IdempotentAppend:
             return
         self.write_batch(batch, batch_id, uuid.uuid4().hex)
 
+    def append_many(self, rows: DataFrame, batch: str) -> None:
+        """Store many micro-batches at once, such as a backlog; column `batch` has each row's batch id.
+
+        Each is stored and recorded under its own id, and ids in the ledger are skipped, as if they
+        came one by one. But the number of Spark jobs is the same however many there are.
+        """
+        spark, attempt = rows.sparkSession, uuid.uuid4().hex
+        schema = rows.drop(batch).schema
+        known = self._ledger(spark).select(F.col("batch_id").alias(self.partition_column)).distinct()
+        fresh = rows.withColumnRenamed(batch, self.partition_column).join(known, self.partition_column, "left_anti")
+        self._write_many(fresh.hint("rebalance", self.partition_column), attempt)
+        stored = spark.read.schema(self._stored_schema(schema)).parquet(self.table).where(F.col("attempt") == attempt)
+        counts = [x for n, e in self.counters.items() for x in (F.lit(n), F.coalesce(e.cast("long"), F.lit(0)))]
+        (stored.groupBy(F.col(self.partition_column).alias("batch_id"), "attempt")
+         .agg(F.count(F.lit(1)).alias("rows"), F.create_map(*counts).cast("map<string,bigint>").alias("counters"))
+         .withColumns({"committed_at": F.current_timestamp(), "columns": F.lit(schema.json())})
+         .select(*LEDGER_SCHEMA.names).repartition(1).write.mode("append").parquet(self.ledger))
+        self._newest = None
+
+    def _write_many(self, rows: DataFrame, attempt: str) -> None:
+        self._write_attempt(rows, self.table, F.col(self.partition_column), attempt)
+
+    def _stored_schema(self, schema: T.StructType) -> T.StructType:
+        return T.StructType([*schema.fields, T.StructField(self.partition_column, T.LongType()),
+                             T.StructField("attempt", T.StringType())])
+
     def _ledger(self, spark: SparkSession) -> DataFrame:
         """The ledger table; empty when no batch has been committed yet."""
         if not _path_exists(spark, self.ledger):
@@ -119,8 +145,7 @@ class IdempotentAppend:
         `schema`.
         """
         if schema is not None:
-            full = T.StructType(schema.fields + [T.StructField(self.partition_column, T.LongType()),
-                                                 T.StructField("attempt", T.StringType())])
+            full = self._stored_schema(schema)
             if not _path_exists(spark, target):
                 return spark.createDataFrame([], full)
             df = spark.read.schema(full).parquet(target)
@@ -186,6 +211,15 @@ class AppendWithQuarantine(IdempotentAppend):
         finally:
             batch.unpersist()
 
+    def _write_many(self, rows: DataFrame, attempt: str) -> None:
+        rows = rows.persist()
+        try:
+            bad = rows.where(~F.col(self.flag)).select(*self.quarantine_columns, self.partition_column)
+            self._write_attempt(bad, self.quarantine, F.col(self.partition_column), attempt)
+            super()._write_many(rows, attempt)
+        finally:
+            rows.unpersist()
+
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         """The quarantined messages of every committed batch."""
         df = self._read_committed(spark, self.quarantine, self.quarantine_schema)
