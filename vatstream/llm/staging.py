@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +9,24 @@ from pyspark.sql import functions as F
 from vatstream.session import new_work_dir
 
 BITMAP_BITS = 1 << 26
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     The stored copy cuts the lineage: a lost executor costs no more than the tasks it ran,
-    and later jobs see the same rows.
+    and later jobs see the same rows. It also makes the shuffle files behind it useless, so Spark
+    deletes them at once; by default they stay until the driver's JVM happens to collect garbage.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep_batches_small(spark: SparkSession, megabytes: int = 8) -> None:
@@ -33,15 +38,6 @@ def keep_batches_small(spark: SparkSession, megabytes: int = 8) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that stored tables have made useless.
-
-    It does so when the driver's JVM collects garbage, which may come long after disks are full.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def membership_bitmap(keys: DataFrame, key: Column, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap with the cell of every 64-bit key set, for filtering rows before a join.
 
