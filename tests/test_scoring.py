@@ -17,6 +17,7 @@ from vatstream.operators.models import load_process_network, load_spectrum_model
 from vatstream.plans import scoring as plans
 from vatstream.schemas import BAND_COLUMNS, MODEL_INPUT_COLUMNS
 from vatstream.session import read_table
+from vatstream.streaming.jobs import score_spectrum_records
 
 SAMPLE = [80.0, 253.0, 53.0, 296.0, 13.87591373591667, 73408.0, 5.142756158733616]
 
@@ -231,3 +232,9 @@ def test_spectrum_messages_are_scored_a_few_at_a_time(spark, sf001):
     assert [(x["is_object"], x["Scan"], x["band"][0], x["score_ok"]) for x in rows[:3]] == [
         (True, 3, 2.5, True), (False, 0, 0.0, True), (True, 0, 0.0, False)]
     assert rows[0]["prediction"] is not None and rows[2]["prediction"] is None
+
+
+def test_filters_on_scored_messages_do_not_score_them_again(spark, sf001):
+    scored = score_spectrum_records(read_table(spark, sf001, "spectrum_messages"), plans.spectrum_model(spark, sf001))
+    kept = scored.where("BatchID <> 0 and Time_stream is not null").select("offset", "BatchID", "prediction")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -180,7 +180,9 @@ def spectrum_message_udf(model: SpectrumModel, keys: Sequence[str], window: int
 
     Decoding, zero-filling (batch and scan 0 when missing, band values 0 when null or
     NaN) and scoring happen in a single pass, a few messages at a time, so each message
-    crosses into Python once and each task runs one Python worker of steady size.
+    crosses into Python once and each task runs one Python worker of steady size. The UDF
+    is marked as nondeterministic because Spark would otherwise copy it into later filters
+    on its result, and score every message again there.
     """
     from vatstream.functions.decode import decode_spectrum_value, message_slices
     from vatstream.functions.savgol import savgol_matrix
@@ -215,7 +217,7 @@ def spectrum_message_udf(model: SpectrumModel, keys: Sequence[str], window: int
                 pa.array(ok),
             ], ["is_object", "time_text", "Cust", "Project_ID", "BatchID", "Scan", "band", "prediction", "score_ok"])
 
-    return score
+    return score.asNondeterministic()
 
 
 def spectrum_derivative(band: Sequence[Column], window: int = 17, order: int = 3, deriv: int = 2) -> Column:
